@@ -28,22 +28,22 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits)
+        return float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
 
 
-def rows_of(df, digits=9):
+def rows_of(df, digits=12):
     return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
 
 
-def sql_rows(con, sql, digits=9):
+def sql_rows(con, sql, digits=12):
     return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()),
                   key=repr)
 
 
-def assert_same(spark_df, con, sql, digits=9):
+def assert_same(spark_df, con, sql, digits=12):
     got = rows_of(spark_df, digits)
     want = sql_rows(con, sql, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
