@@ -160,7 +160,11 @@ def enriched_cohort(t: Tables) -> DataFrame:
     Keeps res_state, date_month and county_fips_code plus match markers for
     the miss report; both lookups are one row per key, so the left joins keep
     exactly one row per case."""
-    cohort = cohort_frame(t)
+    return attach_lookups(cohort_frame(t), t)
+
+
+def attach_lookups(cohort: DataFrame, t: Tables) -> DataFrame:
+    """Left-join climate means and county density onto cohort rows."""
     climate = E.climate_by_state_month(state_means_frame(t)).withColumn("_climate", F.lit(True))
     counties = (E.county_lookup(t.county_census)
                 .select(F.col("FIPS"), F.col("consistent").alias("_consistent"),
