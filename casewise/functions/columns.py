@@ -159,3 +159,10 @@ def zero_ratio(num: Column, den: Column) -> Column:
 def seeded_hash(key: str | Column, seed: int) -> Column:
     """A 64-bit pseudo-random value that depends only on the key and the seed."""
     return F.xxhash64(F.lit(seed).cast("int"), col(key))
+
+
+def safe_corr(x: str | Column, y: str | Column) -> Column:
+    """Aggregate: Pearson correlation of x and y over rows where both are set;
+    null (not an error) when either is constant or there are no rows."""
+    a, b = col(x), col(y)
+    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))

@@ -136,3 +136,14 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_name: str = "rank
     partition move."""
     picked = df.orderBy(*order).limit(k)
     return picked.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
+
+
+def ratio_of_sums(df: DataFrame, num: str, den: str, by: Sequence[str] = ()) -> DataFrame:
+    """sum(num) / sum(den) (null when the denominator sums to 0), with both sums."""
+    out = df.groupBy(*by).agg(F.sum(num).alias(f"sum_{num}"), F.sum(den).alias(f"sum_{den}"))
+    return out.withColumn("ratio", safe_ratio(F.col(f"sum_{num}"), F.col(f"sum_{den}")))
+
+
+def column_total(df: DataFrame, c: str, by: Sequence[str] = ()) -> DataFrame:
+    """Sum of a column (0 for no rows), optionally per group."""
+    return df.groupBy(*by).agg(F.coalesce(F.sum(c), F.lit(0)).alias(f"total_{c}"))

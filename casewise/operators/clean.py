@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,7 @@ def string_columns(df: DataFrame, cols: Sequence[str] | None = None) -> list[str
     return [c for c in names if types[c] == "string"]
 
 
-def missing_indicator(df: DataFrame, c: str) -> F.Column:
+def missing_indicator(df: DataFrame, c: str) -> Column:
     """Null, or a sentinel for text columns: the merged missing-value test."""
     x = F.col(c)
     if dict(df.dtypes)[c] == "string":
@@ -86,7 +86,6 @@ def numeric_coercion_report(df: DataFrame, cols: Sequence[str] | None = None,
     types = dict(df.dtypes)
     numeric_types = {"tinyint", "smallint", "int", "bigint", "float", "double"}
     texts = [c for c in names if types[c] == "string"]
-    bad = {}
     if texts:
         aggs = []
         for i, c in enumerate(texts):
@@ -127,3 +126,8 @@ def coerce_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
                F.trim(F.col(c)).try_cast(T.DoubleType())).alias(c)
         if c in to_cast else F.col(c)
         for c in df.columns])
+
+
+def exclude_values(df: DataFrame, c: str, values: Sequence) -> DataFrame:
+    """Drop rows whose ``c`` is one of ``values``; null values stay (null-safe)."""
+    return df.filter(~F.coalesce(F.col(c).isin(*values), F.lit(False)))

@@ -16,14 +16,21 @@ from pyspark.sql import functions as F
 
 from casewise.functions.columns import decimal_mean_half_even
 
-# Largest dimension table (rows) that is broadcast to a join; a state-month
-# table has at most a few thousand rows and a county table a few thousand.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest estimated size (bytes) of a lookup table that is broadcast to a
+# join.  The estimate comes from the optimizer's statistics (file sizes of the
+# scans below it, never smaller than the real output for these plans), so the
+# check costs no extra job.  Above it the join stays a shuffle join.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count shows at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan, in bytes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is within ``max_bytes``."""
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -7,10 +7,9 @@ columns profiled, followed by a reshape of the one-row result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewise.functions.columns import ratio_half_even, safe_ratio
@@ -55,12 +54,17 @@ def missingness_rates(df: DataFrame, cols: Sequence[str], digits: int = 3,
         for kind in KINDS:
             aggs.append(F.count_if(kind_indicator(df, c, kind)).alias(f"_{kind}{i}"))
     row = df.agg(*aggs)
-    extra = {rows_name: F.col("_n")} if rows_name else {}
-    return unpivot_row(row, [
-        ({"column_name": c},
-         {**extra, **{f"{kind}_rate": ratio_half_even(F.col(f"_{kind}{i}"), F.col("_n"), digits)
-                      for kind in KINDS}})
+    # Unpivot the counts first and round once on the long table, so the
+    # rounding expression is not repeated for every column.
+    long = unpivot_row(row, [
+        ({"column_name": c}, {"_n": F.col("_n"),
+                              **{f"_{kind}": F.col(f"_{kind}{i}") for kind in KINDS}})
         for i, c in enumerate(cols)])
+    extra = [F.col("_n").alias(rows_name)] if rows_name else []
+    return long.select(
+        "column_name", *extra,
+        *[ratio_half_even(F.col(f"_{kind}"), F.col("_n"), digits).alias(f"{kind}_rate")
+          for kind in KINDS])
 
 
 def completeness_curve(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -80,26 +84,49 @@ def missingness_correlation(df: DataFrame, cols: Sequence[str],
     """Pearson correlation of missing-value indicators for every column pair
     (column_a < column_b) and kind; null when either indicator is constant.
 
-    The indicators of all kinds and columns form one vector per row; MLlib's
-    correlation reduces them to their Gram matrix with a tree aggregate, so
-    the work is one distributed pass and the driver only sees the
-    (kinds x columns)^2 result matrix."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-
+    Each row's indicators of one kind form a bit mask over the columns.  One
+    hash aggregation counts rows per (kind, mask): missingness comes in
+    patterns, so this table is small, and the pair counts are expanded from
+    it rather than from the rows.  All counts are exact integers, so the
+    correlation is computed from exact sums."""
     names = sorted(cols)
-    slots = [(k, c) for k in kinds for c in names]
-    inds = df.select(*[kind_indicator(df, c, k).cast("double").alias(f"_i{i}")
-                       for i, (k, c) in enumerate(slots)])
-    vec = VectorAssembler(inputCols=[f"_i{i}" for i in range(len(slots))],
-                          outputCol="_v").transform(inds).select("_v")
-    matrix = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
-    pos = {s: i for i, s in enumerate(slots)}
-    rows = []
+    if len(names) > 62:
+        raise ValueError("at most 62 columns fit in one mask")
+    masks = []
     for k in kinds:
-        for i, a in enumerate(names):
-            for b in names[i + 1:]:
-                v = float(matrix[pos[(k, a)], pos[(k, b)]])
-                rows.append((k, a, b, None if math.isnan(v) else v))
-    return df.sparkSession.createDataFrame(
-        rows, "kind string, column_a string, column_b string, corr double")
+        bits = sum((F.when(kind_indicator(df, c, k), F.lit(1 << i)).otherwise(F.lit(0))
+                    .cast("long") for i, c in enumerate(names)), F.lit(0).cast("long"))
+        masks.append(F.struct(F.lit(k).alias("kind"), bits.alias("mask")))
+    patterns = (df.select(F.explode(F.array(*masks)).alias("p"))
+                .groupBy("p.kind", "p.mask").agg(F.count(F.lit(1)).alias("rows")))
+    idx = F.sequence(F.lit(0), F.lit(len(names) - 1))
+
+    def is_set(bit: str) -> Column:
+        return F.expr(f"(shiftright(mask, {bit}) & 1) = 1")
+
+    singles = (patterns.select("kind", "mask", "rows", F.explode(idx).alias("i"))
+               .filter(is_set("i"))
+               .groupBy("kind", "i").agg(F.sum("rows").alias("s")))
+    pairs = (patterns.select("kind", "mask", "rows", F.explode(idx).alias("i"))
+             .filter(is_set("i"))
+             .select("kind", "mask", "rows", "i", F.explode(idx).alias("j"))
+             .filter((F.col("j") > F.col("i")) & is_set("j"))
+             .groupBy("kind", "i", "j").agg(F.sum("rows").alias("sab")))
+    totals = patterns.groupBy("kind").agg(F.sum("rows").alias("n"))
+    # The pair grid is metadata: one row per kind and column pair.
+    grid = df.sparkSession.createDataFrame(
+        [(k, a, b, i, j) for k in kinds for i, a in enumerate(names)
+         for j, b in enumerate(names) if j > i],
+        "kind string, column_a string, column_b string, i int, j int")
+    sa = singles.select("kind", F.col("i"), F.col("s").alias("sa"))
+    sb = singles.select("kind", F.col("i").alias("j"), F.col("s").alias("sb"))
+    out = (grid.join(pairs, ["kind", "i", "j"], "left")
+           .join(sa, ["kind", "i"], "left").join(sb, ["kind", "j"], "left")
+           .join(totals, "kind", "left"))
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("double")
+    a = F.coalesce(F.col("sa"), F.lit(0)).cast("double")
+    b = F.coalesce(F.col("sb"), F.lit(0)).cast("double")
+    ab = F.coalesce(F.col("sab"), F.lit(0)).cast("double")
+    va, vb = n * a - a * a, n * b - b * b
+    corr = F.when((va > 0) & (vb > 0), (n * ab - a * b) / F.sqrt(va * vb))
+    return out.select("kind", "column_a", "column_b", corr.alias("corr"))

@@ -80,22 +80,33 @@ def used_features(trees: Ensemble) -> list[str]:
                    if not n.is_leaf and n.fixed_branch is None})
 
 
-def margin_expression(trees: Ensemble, feature: Callable[[str], Column]) -> Column:
-    """Sum over trees of the reached leaf value, as one JVM expression."""
+def sql_double(x: float) -> str:
+    """An exact double literal for Spark SQL."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
 
-    def walk(tree: dict[int, Node], node_id: int) -> Column:
+
+def margin_sql(trees: Ensemble, feature_sql: Callable[[str], str]) -> str:
+    """Sum over trees of the reached leaf value, as one SQL expression.
+
+    Each tree becomes a nested CASE; the text is parsed once by the JVM, which
+    is far cheaper than assembling thousands of Column objects from Python."""
+
+    def walk(tree: dict[int, Node], node_id: int) -> str:
         node = tree[node_id]
         if node.is_leaf:
-            return F.lit(node.leaf_value)
+            return sql_double(node.leaf_value)
         if node.fixed_branch is not None:
             return walk(tree, node.fixed_branch)
-        go_left = feature(node.feature) <= F.lit(float(node.threshold))
-        return F.when(go_left, walk(tree, node.left)).otherwise(walk(tree, node.right))
+        return (f"CASE WHEN {feature_sql(node.feature)} <= {sql_double(node.threshold)} "
+                f"THEN {walk(tree, node.left)} ELSE {walk(tree, node.right)} END")
+
+    parts = [f"({walk(trees[tid], 0)})" for tid in sorted(trees)]
+    return " + ".join(["CAST(0 AS DOUBLE)"] + parts)
+
 
-    total = F.lit(0.0)
-    for tid in sorted(trees):
-        total = total + walk(trees[tid], 0)
-    return total
+def margin_expression(trees: Ensemble, feature_sql: Callable[[str], str]) -> Column:
+    """The margin of every row as a JVM expression (see ``margin_sql``)."""
+    return F.expr(margin_sql(trees, feature_sql))
 
 
 def base_value(trees: Ensemble) -> float:
@@ -207,15 +218,16 @@ def attribute_batch(x: np.ndarray, leaves: list[LeafTable]) -> np.ndarray:
     return phi
 
 
-def _feature_inputs(df: DataFrame, features: list[str], feature: Callable[[str], Column],
+def _feature_inputs(df: DataFrame, features: list[str], feature_sql: Callable[[str], str],
                     key: str, carry: list[str]) -> tuple[DataFrame, list[str]]:
     cols = [f"_f{i}" for i in range(len(features))]
     inputs = df.select(F.col(key), *[F.col(c) for c in carry],
-                       *[feature(f).cast("double").alias(c) for f, c in zip(features, cols)])
+                       *[F.expr(f"CAST({feature_sql(f)} AS DOUBLE)").alias(c)
+                         for f, c in zip(features, cols)])
     return inputs, cols
 
 
-def shap_long(df: DataFrame, trees: Ensemble, feature: Callable[[str], Column],
+def shap_long(df: DataFrame, trees: Ensemble, feature: Callable[[str], str],
               key: str = "case_id", carry: list[str] | None = None) -> DataFrame:
     """Long table (key, carry..., feature, value, phi): one row per row of
     ``df`` and per feature used by the ensemble.  Runs as Arrow batches in
@@ -247,7 +259,7 @@ def shap_long(df: DataFrame, trees: Ensemble, feature: Callable[[str], Column],
     return inputs.mapInPandas(attribute, schema)
 
 
-def reason_codes(df: DataFrame, trees: Ensemble, feature: Callable[[str], Column],
+def reason_codes(df: DataFrame, trees: Ensemble, feature: Callable[[str], str],
                  top: int = 3, key: str = "case_id") -> DataFrame:
     """Per row, the ``top`` features with the largest |phi| (ties by feature
     name), with position, value, phi and direction.  Chosen inside the same

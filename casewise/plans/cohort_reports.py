@@ -125,7 +125,7 @@ def completeness_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SYMPTOM_PREVALENCE_SQL = "WITH " + COHORT_CTE + """,
 long AS (
-  SELECT flag, 100.0 * sum(v) / count(*) AS percent FROM (
+  SELECT flag, (100 * sum(v))::DOUBLE / count(*) AS percent FROM (
     UNPIVOT (SELECT """ + ", ".join(PREVALENCE_FLAGS) + """ FROM cohort)
     ON """ + ", ".join(PREVALENCE_FLAGS) + """ INTO NAME flag VALUE v)
   GROUP BY flag
@@ -161,8 +161,8 @@ SELECT race_ethnicity_combined,
 FROM cohort GROUP BY race_ethnicity_combined"""
 
 DEATH_RATE_BY_GROUP_SQL = "WITH " + COHORT_CTE + """
-SELECT age_group, sex, count(*) AS cases, sum(death_yn) AS deaths,
-       sum(hosp_yn) AS hospitalised, sum(death_yn) / count(*)::DOUBLE AS death_rate
+SELECT age_group, sex, count(*) AS cases, sum(death_yn)::BIGINT AS deaths,
+       sum(hosp_yn)::BIGINT AS hospitalised, sum(death_yn) / count(*)::DOUBLE AS death_rate
 FROM cohort GROUP BY age_group, sex"""
 
 OUTCOME_BY_FLAG_SQL = "WITH " + COHORT_CTE + """,
@@ -170,7 +170,7 @@ long AS (
   UNPIVOT (SELECT death_yn AS d, hosp_yn AS h, """ + ", ".join(STRATIFYING_FLAGS) + """ FROM cohort)
   ON """ + ", ".join(STRATIFYING_FLAGS) + """ INTO NAME flag VALUE value
 )
-SELECT flag, value, count(*) AS cases, sum(d) AS deaths, sum(h) AS hospitalised,
+SELECT flag, value, count(*) AS cases, sum(d)::BIGINT AS deaths, sum(h)::BIGINT AS hospitalised,
        sum(d) / count(*)::DOUBLE AS death_rate, sum(h) / count(*)::DOUBLE AS hosp_rate
 FROM long GROUP BY flag, value"""
 

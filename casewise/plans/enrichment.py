@@ -402,7 +402,8 @@ SELECT case_id, CASE WHEN matched_fips IS NULL THEN 'no_county'
 FROM enriched WHERE pop_density IS NULL"""
 
 STATE_MONTH_OUTCOMES_SQL = "WITH " + MODEL_TABLE_CTE + """
-SELECT res_state, date_month, count(*) AS cases, sum(death_yn) AS deaths, sum(hosp_yn) AS hospitalised,
+SELECT res_state, date_month, count(*) AS cases, sum(death_yn)::BIGINT AS deaths,
+       sum(hosp_yn)::BIGINT AS hospitalised,
        sum(death_yn) / count(*)::DOUBLE AS death_rate, max(avg_temp) AS avg_temp, max(avg_wind) AS avg_wind,
        max(avg_humidity_M) AS avg_humidity_M, max(avg_humidity_A) AS avg_humidity_A
 FROM enriched GROUP BY res_state, date_month"""
@@ -414,18 +415,18 @@ long AS (
   UNION ALL SELECT 'avg_humidity_A', floor(avg_humidity_A / 5) * 5, death_yn FROM model_table
   UNION ALL SELECT 'avg_wind', floor(avg_wind / 1) * 1, death_yn FROM model_table
 )
-SELECT measure, band::DOUBLE AS band, count(*) AS cases, sum(death_yn) AS deaths,
+SELECT measure, band::DOUBLE AS band, count(*) AS cases, sum(death_yn)::BIGINT AS deaths,
        sum(death_yn) / count(*)::DOUBLE AS death_rate
 FROM long GROUP BY measure, band"""
 
 DEATH_RATE_BY_DENSITY_SQL = "WITH " + MODEL_TABLE_CTE + """
 SELECT CASE WHEN pop_density > 0 THEN floor(log10(pop_density))::INTEGER
             WHEN pop_density <= 0 THEN -99 END AS band,
-       count(*) AS cases, sum(death_yn) AS deaths, sum(death_yn) / count(*)::DOUBLE AS death_rate
+       count(*) AS cases, sum(death_yn)::BIGINT AS deaths, sum(death_yn) / count(*)::DOUBLE AS death_rate
 FROM model_table GROUP BY band"""
 
 TOP_COUNTIES_SQL = "WITH " + COHORT_CTE + """,
-per AS (SELECT county_fips_code, count(*) AS cases, sum(death_yn) AS deaths FROM cohort GROUP BY 1),
+per AS (SELECT county_fips_code, count(*) AS cases, sum(death_yn)::BIGINT AS deaths FROM cohort GROUP BY 1),
 names AS (SELECT FIPS, CASE WHEN count(*) = 1 THEN max(NAME) END AS NAME
           FROM (SELECT DISTINCT * FROM county_census) GROUP BY FIPS)
 SELECT (row_number() OVER (ORDER BY cases DESC, county_fips_code))::INTEGER AS rank,

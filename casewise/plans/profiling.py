@@ -221,7 +221,7 @@ def _coerce_sql() -> str:
         else:
             bad = (f"(SELECT count(*) FROM confirmed WHERE {c} IS NOT NULL AND {c} NOT IN "
                    f"('Unknown', 'Missing') AND NOT regexp_matches(trim({c}), '{_NUM_RE}'))")
-            parts.append(f"SELECT '{c}', {bad} = 0, {bad}")
+            parts.append(f"SELECT '{c}' AS column_name, {bad} = 0 AS numeric, {bad} AS bad_cells")
     return "WITH " + CONFIRMED_CTE + "\n" + "\nUNION ALL ".join(parts)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casewise.functions.columns import NUMERIC_FEATURES, ONE_HOT_COLUMNS
+from casewise.functions.columns import NUMERIC_FEATURES, ONE_HOT_COLUMNS, safe_corr
 from casewise.operators import metrics as M
 from casewise.operators import trees as TR
 from casewise.plans.enrichment import MODEL_TABLE_CTE, model_table_frame
@@ -21,17 +21,27 @@ from casewise.sources.tables import Tables
 SWEEP_THRESHOLDS = [i / 20 for i in range(1, 20)]
 
 
-def model_feature(name: str) -> Column:
-    """A model feature's value on a modelling-table row: numeric columns as
-    they are, one-hot '<column>_<level>' as 1/0, unknown names as 0."""
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def model_feature(name: str | None) -> str:
+    """SQL for a model feature's value on a modelling-table row: numeric
+    columns as they are, one-hot '<column>_<level>' as 1/0 (exact match),
+    unknown names as 0."""
     if name is None:
-        return F.lit(0.0)
+        return "CAST(0 AS DOUBLE)"
     if name in NUMERIC_FEATURES:
-        return F.col(name).cast("double")
+        return f"CAST(`{name}` AS DOUBLE)"
     for c in ONE_HOT_COLUMNS:
         if name.startswith(c + "_"):
-            return F.col(c).eqNullSafe(F.lit(name[len(c) + 1:])).cast("double")
-    return F.lit(0.0)
+            level = _sql_string(name[len(c) + 1:])
+            return f"CAST((`{c}` <=> {level}) AS DOUBLE)"
+    return "CAST(0 AS DOUBLE)"
+
+
+def model_feature_column(name: str | None) -> Column:
+    return F.expr(model_feature(name))
 
 
 def score_frame(table: DataFrame, trees: TR.Ensemble) -> DataFrame:
@@ -134,11 +144,10 @@ def shap_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feature: mean, quantiles of phi and correlation of value with phi."""
     phi = shap_frame(Tables(spark, tables_dir))
-    corr = F.corr("value", "phi")
     q = F.percentile_approx("phi", [0.05, 0.5, 0.95], 10000)
     out = phi.groupBy("feature").agg(
         F.count(F.lit(1)).alias("cases"), F.avg("phi").alias("mean_phi"),
-        F.when(~F.isnan(corr), corr).alias("corr"), q.alias("_q"))
+        safe_corr("value", "phi").alias("corr"), q.alias("_q"))
     return out.select("feature", "cases", "mean_phi", "corr",
                       F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"),
                       F.col("_q")[2].alias("p95"))
@@ -168,9 +177,8 @@ def shap_dependence_auto_colour(spark: SparkSession, tables_dir: str,
     others = phi.filter(F.col("feature") != feature).select(
         "case_id", F.col("feature").alias("colour_feature"), F.col("value").alias("_v"))
     pairs = main.join(others, "case_id")
-    c = F.corr("_phi", "_v")
     strength = (pairs.groupBy("colour_feature", "band")
-                .agg(F.when(~F.isnan(c), F.abs(c)).alias("_c"))
+                .agg(F.abs(safe_corr("_phi", "_v")).alias("_c"))
                 .groupBy("colour_feature").agg(F.coalesce(F.sum("_c"), F.lit(0.0)).alias("_s")))
     best = strength.orderBy(F.desc("_s"), F.asc("colour_feature")).limit(1)
     chosen = pairs.join(F.broadcast(best.select("colour_feature")), "colour_feature")

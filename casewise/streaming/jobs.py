@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.functions.columns import parse_date, utc_date
-from casewise.plans.cohort import COHORT_SOURCE_COLUMNS, cohort_from_current
+from casewise.plans.cohort import (
+    COHORT_CTE, COHORT_SOURCE_COLUMNS, CURRENT_RECORDS_CTE, cohort_from_current,
+)
 from casewise.plans.enrichment import MODEL_TABLE_COLUMNS, attach_lookups
-from casewise.plans.feed import read_verdicts, with_verdict
-from casewise.plans.scoring import given_model, score_frame
+from casewise.plans.feed import INGEST_CASE_REPORTS_SQL, read_verdicts, with_verdict
+from casewise.plans.scoring import SCORES_CTE, given_model, score_frame
 from casewise.session import new_location
 from casewise.sources.tables import CASE_REPORTS_SCHEMA, Tables, table_path
 from casewise.streaming import case_stream as S
@@ -231,3 +233,41 @@ def stream_score_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_location(spark, "stream_score_cases")
     run_score_cases(spark, table_path(tables_dir, "case_reports"), tables_dir, root)
     return read_score_cases(spark, root)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final state of each stream.
+
+
+STREAM_CASE_UPSERT_SQL = "WITH " + CURRENT_RECORDS_CTE + """
+SELECT """ + ", ".join(UPSERT_COLUMNS) + " FROM current_records"
+
+STREAM_VALIDATED_INGEST_SQL = INGEST_CASE_REPORTS_SQL
+
+STREAM_COHORT_COUNTS_SQL = "WITH " + COHORT_CTE + """
+SELECT res_state, date_month, count(*) AS cases, sum(death_yn)::BIGINT AS deaths,
+       sum(hosp_yn)::BIGINT AS hospitalised
+FROM cohort GROUP BY res_state, date_month"""
+
+STREAM_EPIDEMIC_CURVE_SQL = "WITH " + CURRENT_RECORDS_CTE + """
+SELECT try_strptime(cdc_case_earliest_dt, '%Y-%m-%d')::DATE AS case_date, res_state,
+       count(*) AS confirmed, count(*) FILTER (WHERE death_yn = 'Yes') AS deaths
+FROM current_records
+WHERE current_status = 'Laboratory-confirmed case'
+GROUP BY ALL"""
+
+STREAM_ARRIVALS_BY_DAY_SQL = """
+WITH firsts AS (
+  SELECT * FROM case_reports
+  QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY received_at) = 1
+),
+d AS (SELECT CAST(received_at AS DATE) AS arrival_date, res_state, count(*) AS deliveries
+      FROM case_reports GROUP BY ALL),
+n AS (SELECT CAST(received_at AS DATE) AS arrival_date, res_state, count(*) AS new_cases
+      FROM firsts GROUP BY ALL)
+SELECT d.arrival_date, d.res_state, d.deliveries, coalesce(n.new_cases, 0) AS new_cases
+FROM d LEFT JOIN n ON n.arrival_date = d.arrival_date
+                  AND n.res_state IS NOT DISTINCT FROM d.res_state"""
+
+STREAM_SCORE_CASES_SQL = "WITH RECURSIVE " + SCORES_CTE + """
+SELECT case_id, margin, score, predicted FROM scores"""

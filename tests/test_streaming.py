@@ -12,7 +12,7 @@ from casewise.plans import scoring as SC
 from casewise.plans.cohort import cohort_frame
 from casewise.sources.tables import Tables, table_path
 from casewise.streaming import jobs as J
-from tests.helpers import rows_of
+from tests.helpers import assert_same, duck, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +102,18 @@ def test_arrivals_and_curve_run_on_one_file(spark, small_dir):
     assert arrivals.agg({"new_cases": "sum"}).head()[0] == raw.select("case_id").distinct().count()
     curve = J.stream_epidemic_curve(spark, small_dir)
     assert curve.count() > 0
+
+
+SQL_CASES = [
+    (J.stream_case_upsert, J.STREAM_CASE_UPSERT_SQL),
+    (J.stream_validated_ingest, J.STREAM_VALIDATED_INGEST_SQL),
+    (J.stream_cohort_counts, J.STREAM_COHORT_COUNTS_SQL),
+    (J.stream_epidemic_curve, J.STREAM_EPIDEMIC_CURVE_SQL),
+    (J.stream_arrivals_by_day, J.STREAM_ARRIVALS_BY_DAY_SQL),
+    (J.stream_score_cases, J.STREAM_SCORE_CASES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_stream_final_state_matches_reference_sql(spark, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), duck(odd_dir), sql)
