@@ -52,29 +52,37 @@ def field_rules() -> list[tuple[str, Column]]:
 
 def with_verdict(df: DataFrame) -> DataFrame:
     """Add is_valid, reason (first failing column) and case_month."""
-    reason: Column = F.lit(None).cast("string")
-    for field, ok in reversed(field_rules()):
-        reason = F.when(~ok, F.lit(field)).otherwise(reason)
-    out = df.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull())
+    # Each rule is its own column first, so code generation compiles them as
+    # separate small methods; the reason is then the first failing column in
+    # table order.
+    rules = field_rules()
+    checked = df.select("*", *[ok.alias(f"_ok{i}") for i, (_, ok) in enumerate(rules)])
+    reason = F.coalesce(*[F.when(~F.col(f"_ok{i}"), F.lit(field))
+                          for i, (field, _) in enumerate(rules)], F.lit(None).cast("string"))
+    out = (checked.withColumn("reason", reason)
+           .drop(*[f"_ok{i}" for i in range(len(rules))])
+           .withColumn("is_valid", F.col("reason").isNull()))
     return out.withColumn(
         "case_month", F.when(F.col("is_valid"), F.substring("cdc_case_earliest_dt", 1, 7)))
 
 
-def store_verdicts(judged: DataFrame, valid_path: str, quarantine_path: str,
-                   mode: str = "overwrite") -> None:
-    """Valid rows to a table partitioned by case_month; the rest, with their
-    reason, to a quarantine table."""
-    (judged.filter("is_valid").drop("is_valid", "reason")
-     .write.mode(mode).partitionBy("case_month").parquet(valid_path))
-    (judged.filter(~F.col("is_valid")).drop("is_valid", "case_month")
-     .write.mode(mode).parquet(quarantine_path))
+def store_verdicts(judged: DataFrame, root: str) -> None:
+    """One pass, one write: valid rows land under ``root/verdict=valid``
+    partitioned by case_month, rejected rows with their reason under
+    ``root/verdict=quarantine``.  Each of the two folders reads as a table."""
+    out = judged.withColumn(
+        "verdict", F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("quarantine")))
+    out.drop("is_valid").write.mode("overwrite").partitionBy("verdict", "case_month").parquet(root)
 
 
-def read_verdicts(spark: SparkSession, valid_path: str, quarantine_path: str) -> DataFrame:
-    valid = spark.read.parquet(valid_path).select(
+def read_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict row per stored delivery, from the valid and quarantine tables."""
+    valid = spark.read.option("basePath", f"{root}/verdict=valid").parquet(
+        f"{root}/verdict=valid").select(
         "case_id", "received_at", F.lit(True).alias("is_valid"),
-        F.lit(None).cast("string").alias("reason"), "case_month")
-    rejected = spark.read.parquet(quarantine_path).select(
+        F.lit(None).cast("string").alias("reason"),
+        F.col("case_month").cast("string").alias("case_month"))
+    rejected = spark.read.parquet(f"{root}/verdict=quarantine").select(
         "case_id", "received_at", F.lit(False).alias("is_valid"), "reason",
         F.lit(None).cast("string").alias("case_month"))
     return valid.unionByName(rejected)
@@ -85,8 +93,8 @@ def ingest_case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one verdict per delivered row."""
     t = Tables(spark, tables_dir)  # read with the declared schema
     root = new_location(spark, "ingest")
-    store_verdicts(with_verdict(t.case_reports), f"{root}/valid", f"{root}/quarantine")
-    return read_verdicts(spark, f"{root}/valid", f"{root}/quarantine")
+    store_verdicts(with_verdict(t.case_reports), root)
+    return read_verdicts(spark, root)
 
 
 def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from casewise.plans.cohort import (
     COHORT_CTE, COHORT_SOURCE_COLUMNS, CURRENT_RECORDS_CTE, cohort_from_current,
 )
 from casewise.plans.enrichment import MODEL_TABLE_COLUMNS, attach_lookups
-from casewise.plans.feed import INGEST_CASE_REPORTS_SQL, read_verdicts, with_verdict
+from casewise.plans.feed import INGEST_CASE_REPORTS_SQL, with_verdict
 from casewise.plans.scoring import SCORES_CTE, given_model, score_frame
 from casewise.session import new_location
 from casewise.sources.tables import CASE_REPORTS_SCHEMA, Tables, table_path
@@ -81,7 +81,14 @@ def run_validated_ingest(spark: SparkSession, source: str, root: str,
 
 def read_validated_ingest(spark: SparkSession, root: str) -> DataFrame:
     valid, quarantine = _paths(root, "valid", "quarantine")
-    return read_verdicts(spark, valid, quarantine)
+    v = spark.read.parquet(valid).select(
+        "case_id", "received_at", F.lit(True).alias("is_valid"),
+        F.lit(None).cast("string").alias("reason"),
+        F.col("case_month").cast("string").alias("case_month"))
+    q = spark.read.parquet(quarantine).select(
+        "case_id", "received_at", F.lit(False).alias("is_valid"), "reason",
+        F.lit(None).cast("string").alias("case_month"))
+    return v.unionByName(q)
 
 
 def stream_validated_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
