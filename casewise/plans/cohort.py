@@ -1,4 +1,4 @@
-"""From raw case deliveries to the clean, recoded study cohort.
+"""From raw case deliveries to the clean, recoded analysis cohort.
 
 The cohort is every current record (latest delivery per case) that is
 laboratory-confirmed and fully recorded: a valid case date, sex Male or

@@ -1,6 +1,6 @@
 """Descriptive reports over the cohort and the current confirmed records.
 
-These are the study's cohort description tables: symptom prevalence, outcome
+These are the cohort description tables: symptom prevalence, outcome
 rates, category shares, the race-by-sex crosstab, stratified fatality and
 the attrition account from raw deliveries to the cohort.  Each is one
 aggregate over the cohort plan; none of them shuffles case rows beyond the

@@ -1,9 +1,9 @@
 """Profiles of the raw feed and of the current confirmed records.
 
-The study first looks at how much of each case column is missing, of which
+A first look at a case feed asks how much of each case column is missing, of which
 kind (null, 'Unknown', 'Missing'), how complete rows are, and whether columns
 could be numeric.  These jobs answer that over the whole feed; the 1% sample
-variant reproduces the study's quick look at a fraction of the cost.
+variant gives the same quick look at a fraction of the cost.
 """
 
 from __future__ import annotations
