@@ -120,6 +120,16 @@ def completeness_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("share", safe_ratio(F.col("complete"), F.col("confirmed")))
 
 
+def cohort_weekly_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort cases, deaths and case fatality per ISO week (Monday start) of
+    case date and per state: the weekly epidemic curve behind monthly views."""
+    cohort = cohort_frame(Tables(spark, tables_dir))
+    week = F.date_trunc("week", F.to_date("cdc_case_earliest_dt")).cast("date")
+    out = agg.rates_by_group(cohort.withColumn("week_start", week), ["week_start", "res_state"],
+                             {"deaths": "death_yn"}, {"death_rate": "deaths"})
+    return out.select("week_start", "res_state", "cases", "deaths", "death_rate")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
 
@@ -201,3 +211,9 @@ SELECT res_state, count(*) AS confirmed,
 FROM current_records
 WHERE current_status = 'Laboratory-confirmed case'
 GROUP BY res_state"""
+
+COHORT_WEEKLY_CURVE_SQL = "WITH " + COHORT_CTE + """
+SELECT CAST(date_trunc('week', CAST(cdc_case_earliest_dt AS DATE)) AS DATE) AS week_start,
+       res_state, count(*) AS cases, sum(death_yn)::BIGINT AS deaths,
+       sum(death_yn) / count(*)::DOUBLE AS death_rate
+FROM cohort GROUP BY ALL"""

@@ -15,6 +15,7 @@ CASES = [
     (R.cohort_preview, R.COHORT_PREVIEW_SQL),
     (R.cohort_attrition, R.COHORT_ATTRITION_SQL),
     (R.completeness_by_state, R.COMPLETENESS_BY_STATE_SQL),
+    (R.cohort_weekly_curve, R.COHORT_WEEKLY_CURVE_SQL),
 ]
 
 
