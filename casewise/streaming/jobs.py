@@ -109,7 +109,6 @@ def run_group_counts(spark: SparkSession, source: str, root: str, columns, membe
                                  columns, earliest=earliest)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()  # read three times below
         previous = S.read_epochs(spark, log, before=epoch)
         if previous is not None:
             previous = S.latest_by_epoch(previous.join(batch.select("case_id"), "case_id",
@@ -117,7 +116,6 @@ def run_group_counts(spark: SparkSession, source: str, root: str, columns, membe
         S.write_epoch(S.membership_deltas(batch, previous, member, groups, measures),
                       deltas, epoch)
         S.write_epoch(batch, log, epoch)
-        batch.unpersist()
 
     S.run_available(current, apply, checkpoint)
 
@@ -222,13 +220,11 @@ def run_score_cases(spark: SparkSession, source: str, tables_dir: str, root: str
                                  COHORT_SOURCE_COLUMNS)
 
     def rescore(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()  # read twice below
         table = attach_lookups(cohort_from_current(batch), t).select(*MODEL_TABLE_COLUMNS)
         scored = score_frame(table, trees).select("case_id", "margin", "score", "predicted")
         out = batch.select("case_id").join(scored, "case_id", "left").withColumn(
             "in_cohort", F.col("margin").isNotNull())
         S.write_epoch(out, log, epoch)
-        batch.unpersist()
 
     S.run_available(current, rescore, checkpoint)
 
