@@ -29,8 +29,15 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when its estimated size is within ``max_bytes``."""
-    if estimated_bytes(df) <= max_bytes:
+    """Mark ``df`` for broadcast when its estimated size is within ``max_bytes``.
+
+    Where the estimate cannot be read (a session without the JVM handle), no
+    hint is given and Spark's own size threshold decides."""
+    try:
+        size = estimated_bytes(df)
+    except AttributeError:
+        return df
+    if size <= max_bytes:
         return F.broadcast(df)
     return df
 
