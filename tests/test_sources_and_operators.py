@@ -93,3 +93,21 @@ def test_crosstab_null_for_empty_cells(spark):
 def test_exclude_values_is_null_safe(spark):
     df = spark.createDataFrame([("VI",), ("CA",), (None,)], "s string")
     assert sorted((r.s or "") for r in C.exclude_values(df, "s", ["VI"]).collect()) == ["", "CA"]
+
+
+def test_latest_per_key_with_hot_key(spark):
+    from casewise.operators.records import earliest_per_key, latest_per_key
+    # One key holds most rows, with repeated identical deliveries at the last time.
+    rows = [(1, i, f"v{i}") for i in range(2000)] + [(1, 2000, "last"), (1, 2000, "last")]
+    rows += [(2, 5, "a"), (2, 3, "b"), (3, 1, None)]
+    df = spark.createDataFrame(rows, "k long, t long, v string").repartition(7)
+    latest = {r.k: (r.t, r.v) for r in latest_per_key(df, "k", "t").collect()}
+    assert latest == {1: (2000, "last"), 2: (5, "a"), 3: (1, None)}
+    first = {r.k: (r.t, r.v) for r in earliest_per_key(df, "k", "t").collect()}
+    assert first == {1: (0, "v0"), 2: (3, "b"), 3: (1, None)}
+
+
+def test_stream_path_for_file_and_folder():
+    from casewise.streaming.case_stream import stream_path
+    assert stream_path("/data/case_reports.parquet") == "/data/case_reports.parque[t]"
+    assert stream_path("/data/landing") == "/data/landing"
