@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from casewise.functions.columns import FLAGS
+from casewise.session import ship_package
 
 _S = T.StringType()
 _D = T.DoubleType()
@@ -79,7 +80,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema, and see that tasks can import this package."""
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
