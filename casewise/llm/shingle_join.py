@@ -139,15 +139,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .agg(F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("n"),
                  F.any_value("leading").alias("leading"), F.any_value("rare").alias("rare")).checkpoint())
 
+    # Most shingles occur in one document; only the others are looked at more closely.
+    held = sets.select("node", F.posexplode("leading").alias("at", "shingle"))
+    several = held.groupBy("shingle").count().filter("count > 1").select("shingle")
+    shared = held.join(several, "shingle").join(sets.select("node", "n", "rare"), "node").checkpoint()
     # The leader is the document with the fewest rare shingles: the original of a group of copies.
     lead = F.col("rare") / F.col("n") + F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / 1e15
-    held = sets.select("node", "n", lead.alias("lead"), F.posexplode("leading").alias("at", "shingle"))
     place = F.col("n") * (1 << 32) + F.col("at")
-    leaders = (held.groupBy("shingle").agg(F.count("*").alias("times"), F.min_by("node", "lead").alias("leader"),
-                                           F.min_by(place, "lead").alias("place"))
-               .filter("times > 1").drop("times"))
-    shared = held.drop("lead").join(leaders, "shingle").checkpoint()
-    first = shared.filter("node != leader").select(
+    leaders = shared.groupBy("shingle").agg(F.min_by("node", lead).alias("leader"), F.min_by(place, lead).alias("place"))
+    first = shared.join(leaders, "shingle").filter("node != leader").select(
         F.col("leader").alias("a"), F.col("node").alias("b"), F.shiftright("place", 32).alias("n_a"),
         F.col("n").alias("n_b"), (F.col("place") % (1 << 32)).alias("at_a"), F.col("at").alias("at_b"))
     links = _linked(_possible(first), documents)
