@@ -4,8 +4,8 @@ Documents and shingles form a sparse incidence matrix, whose product with its
 own transpose counts what two documents share.  The product is accumulated
 shingle by shingle, from rare to common ones.  The sizes of two sets bound the
 overlap that a link needs, so only each set's rarest fifth can begin one, and a
-pair is dropped as soon as the counts so far and what is left of the sets
-cannot reach the bound.
+pair is dropped when the counts so far and what is left of the sets cannot
+reach the bound, or when the sizes of both sets in blocks of shingles cannot.
 
 Groups of copies are not multiplied out.  Equal sets become one node.  Each
 shingle first pairs its documents with one leader only; further pairs are
@@ -27,6 +27,10 @@ from casewise.llm.text import Words, in_blocks, window_hashes
 WORDS = 5
 #: Shared part of two sets' union, in percent, from which they link.
 SIMILAR = 80
+#: Blocks of shingles, by their hashes, whose sizes bound an overlap.
+BLOCKS = 256
+#: Texts whose shingles one Python worker holds at a time.
+TEXTS = 1000
 #: Common shingles whose order by frequency is known; others count as rare.
 COMMON = 200_000
 #: Slots of ids that a text must fall in before it is joined by its id.
@@ -53,9 +57,15 @@ def needed(a: Column, b: Column) -> Column:
     return F.ceil((a + b) * SIMILAR / (100 + SIMILAR) - 1e-9)
 
 
-def _repeated(batches):
-    """Shingles that several texts of a batch share, and how many do."""
+def _sliced(batches, size: int = TEXTS):
     for batch in batches:
+        for start in range(0, len(batch), size):
+            yield batch.iloc[start:start + size].reset_index(drop=True)
+
+
+def _repeated(batches):
+    """Shingles that several neighbouring texts share, and how many do."""
+    for batch in _sliced(batches, 4 * TEXTS):
         sets = shingle_sets(batch["text"])
         shingles, times = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
         yield pd.DataFrame({"shingle": shingles[times > 1].astype(np.int64), "times": times[times > 1]})
@@ -73,36 +83,51 @@ def common_shingles(documents: DataFrame, most: int = COMMON) -> tuple[np.ndarra
 
 
 def _outlined(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(doc_id, n_shingles, key, leading, rare): the size and a digest of each set,
-    the shingles that can begin a link, in order, and how many are not common."""
+    """(doc_id, n_shingles, key, leading, rare, blocks): the size and a digest of each
+    set, the shingles that can begin a link, in order, how many are not common,
+    and how many lie in each block."""
     known, times = common
 
     def outline(batches):
-        for batch in batches:
+        for batch in _sliced(batches):
             rows = []
             for own in shingle_sets(batch["text"]):
                 size = len(own)
                 key = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
+                blocks = np.minimum(np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=BLOCKS), 32767)
                 count = np.zeros(size, np.int64)
                 if len(known) and size:
                     at = np.minimum(np.searchsorted(known, own), len(known) - 1)
                     count = np.where(known[at] == own, times[at], 0)
                     own = own[np.argsort(count, kind="stable")]
                 leading = own[:size - -(-SIMILAR * size // 100) + 1] if size else own
-                rows.append((size, key, leading.astype(np.int64), int((count == 0).sum())))
-            out = pd.DataFrame(rows, columns=["n_shingles", "key", "leading", "rare"])
-            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), out], axis=1)
+                rows.append((size, key, leading.astype(np.int64), int((count == 0).sum()),
+                             blocks.astype(np.int16)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "key", "leading", "rare", "blocks"])
+            yield pd.concat([batch[["doc_id"]], out], axis=1)
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        outline, "doc_id long, n_shingles long, key binary, leading array<long>, rare long")
+        outline, "doc_id long, n_shingles long, key binary, leading array<long>, rare long, blocks array<short>")
+
+
+def _begins(n_a: Column, n_b: Column, at_a: Column, at_b: Column) -> Column:
+    """Whether a link can have its first shared shingle at these places: enough of both sets follows."""
+    return F.least(n_a - at_a, n_b - at_b) >= needed(n_a, n_b)
 
 
-def _possible(pairs: DataFrame) -> DataFrame:
-    """(a, b, n_a, n_b) of pairs that can still link: rows (a, b, n_a, n_b, at_a,
-    at_b) are shared leading shingles with their places in both sets."""
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b) of pairs that can still link: rows (a, b, n_a, n_b, at_a, at_b) are
+    shared leading shingles with their places in both sets.  A set whose block
+    is too full to be counted has no bound there."""
     left_over = F.least(F.col("n_a") - F.max("at_a"), F.col("n_b") - F.max("at_b")) - 1
-    return (pairs.groupBy("a", "b", "n_a", "n_b").agg((F.count("*") + left_over).alias("most"))
-            .filter(F.col("most") >= needed(F.col("n_a"), F.col("n_b"))).select("a", "b", "n_a", "n_b"))
+    least = needed(F.col("n_a"), F.col("n_b"))
+    pairs = (pairs.groupBy("a", "b", "n_a", "n_b").agg((F.count("*") + left_over).alias("most"))
+             .filter(F.col("most") >= least).drop("most"))
+    sizes = sets.select("node", "blocks")
+    shared = F.aggregate(F.zip_with("x", "y", lambda x, y: F.least(x, y).cast("long")), F.lit(0).cast("long"),
+                         lambda total, x: total + F.when(x == 32767, F.lit(1 << 40)).otherwise(x))
+    return (pairs.join(sizes.toDF("a", "x"), "a").join(sizes.toDF("b", "y"), "b")
+            .filter(shared >= least).select("a", "b"))
 
 
 def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -114,7 +139,7 @@ def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     slots = F.broadcast(nodes.select(slot("node").alias("slot")).distinct())
 
     def measured(batches):
-        for batch in batches:
+        for batch in _sliced(batches):
             yield pd.DataFrame({"node": batch["doc_id"],
                                 "shingles": [s.astype(np.int64) for s in shingle_sets(batch["text"])]})
 
@@ -137,7 +162,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     outlined = _outlined(documents, common_shingles(documents)).checkpoint()
     sets = (outlined.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("key")
             .agg(F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("n"),
-                 F.any_value("leading").alias("leading"), F.any_value("rare").alias("rare")).checkpoint())
+                 F.any_value("leading").alias("leading"), F.any_value("rare").alias("rare"),
+                 F.any_value("blocks").alias("blocks")).checkpoint())
 
     # Most shingles occur in one document; only the others are looked at more closely.
     held = sets.select("node", F.posexplode("leading").alias("at", "shingle"))
@@ -150,7 +176,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = shared.join(leaders, "shingle").filter("node != leader").select(
         F.col("leader").alias("a"), F.col("node").alias("b"), F.shiftright("place", 32).alias("n_a"),
         F.col("n").alias("n_b"), (F.col("place") % (1 << 32)).alias("at_a"), F.col("at").alias("at_b"))
-    links = _linked(_possible(first), documents)
+    places = [F.col(c) for c in ("n_a", "n_b", "at_a", "at_b")]
+    links = _linked(_possible(first.filter(_begins(*places)), sets), documents)
     found = connected_components(links).checkpoint()
 
     # Pairs that are still apart: each document outside a shingle's first component with all others there.
@@ -160,13 +187,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              .filter("main != last").drop("last"))
     placed = placed.join(apart, "shingle").checkpoint()
     one, other = placed.filter("component != main").alias("x"), placed.alias("y")
-    close = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * SIMILAR
+    close = _begins(*[F.col(c) for c in ("x.n", "y.n", "x.at", "y.at")])
     second = one.join(other, (F.col("x.shingle") == F.col("y.shingle")) & close
                       & (F.col("x.component") != F.col("y.component"))
                       & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"),
         F.col("x.at").alias("at_a"), F.col("y.at").alias("at_b"))
-    further = _linked(_possible(second), documents)
+    further = _linked(_possible(second, sets), documents)
     found = connected_components(found.toDF("a", "b").union(further))
 
     classes = sets.select("key", "node").join(found, "node", "left").select(
