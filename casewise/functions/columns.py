@@ -156,13 +156,15 @@ def zero_ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def seeded_hash(key: str | Column, seed: int) -> Column:
-    """A 64-bit pseudo-random value that depends only on the key and the seed."""
-    return F.xxhash64(F.lit(seed).cast("int"), col(key))
+def seeded_hash(key: str | Column, seed: int, draw: str) -> Column:
+    """A 64-bit pseudo-random value that depends only on the key, the seed and the
+    name of the draw, so that draws with one seed are independent."""
+    return F.xxhash64(F.lit(seed).cast("int"), F.lit(draw), col(key))
 
 
 def safe_corr(x: str | Column, y: str | Column) -> Column:
     """Aggregate: Pearson correlation of x and y over rows where both are set;
     null (not an error) when either is constant or there are no rows."""
-    a, b = col(x), col(y)
+    both = col(x).isNotNull() & col(y).isNotNull()
+    a, b = F.when(both, col(x)), F.when(both, col(y))
     return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))

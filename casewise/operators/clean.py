@@ -69,6 +69,7 @@ def recode(df: DataFrame, mapping: Mapping[str, int], cols: Sequence[str]) -> Da
     return df.select(*[code(c) if c in targets else F.col(c) for c in df.columns])
 
 
+WHITE_SPACE = " \t\n\r\f\v"
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -91,7 +92,7 @@ def numeric_coercion_report(df: DataFrame, cols: Sequence[str] | None = None,
         for i, c in enumerate(texts):
             x = F.col(c)
             filled = x.isNotNull() & ~F.coalesce(x.isin(*sentinels), F.lit(False))
-            fails = filled & ~F.coalesce(F.trim(x).rlike(NUMBER_PATTERN), F.lit(False))
+            fails = filled & ~F.coalesce(F.btrim(x, F.lit(WHITE_SPACE)).rlike(NUMBER_PATTERN), F.lit(False))
             aggs.append(F.count_if(fails).alias(f"b{i}"))
         counts = df.agg(*aggs)
     else:
@@ -123,7 +124,7 @@ def coerce_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     to_cast = {r.column_name for r in report.collect()} & set(string_columns(df, cols))
     return df.select(*[
         F.when(~F.coalesce(F.col(c).isin(*SENTINELS), F.lit(False)),
-               F.trim(F.col(c)).try_cast(T.DoubleType())).alias(c)
+               F.btrim(F.col(c), F.lit(WHITE_SPACE)).try_cast(T.DoubleType())).alias(c)
         if c in to_cast else F.col(c)
         for c in df.columns])
 

@@ -22,8 +22,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest node table accepted for collection to the driver and shipping to tasks.
-MAX_MODEL_NODES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -60,10 +58,7 @@ Ensemble = dict[int, dict[int, Node]]
 
 
 def collect_ensemble(nodes: DataFrame) -> Ensemble:
-    """The node table as {tree_id: {node_id: Node}}, after a size check."""
-    n = nodes.limit(MAX_MODEL_NODES + 1).count()
-    if n > MAX_MODEL_NODES:
-        raise ValueError(f"node table has more than {MAX_MODEL_NODES} rows")
+    """The node table, which is a model and not data, as {tree_id: {node_id: Node}}."""
     trees: Ensemble = {}
     for r in nodes.distinct().collect():
         trees.setdefault(int(r.tree_id), {})[int(r.node_id)] = Node(

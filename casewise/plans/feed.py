@@ -41,7 +41,7 @@ def field_rules() -> list[tuple[str, Column]]:
         elif field == "sex":
             rules.append((field, _null_or_sentinel_or(field, c.isin("Male", "Female", "Other"))))
         elif field == "res_state":
-            rules.append((field, _null_or_sentinel_or(field, c.rlike("^[A-Z]{2}$"))))
+            rules.append((field, _null_or_sentinel_or(field, c.rlike(r"\A[A-Z]{2}\z"))))
         elif field == "county_fips_code":
             whole = (~F.isnan(c)) & (c == F.floor(c)) & (c >= 1000) & (c <= 99999)
             rules.append((field, c.isNull() | F.coalesce(whole, F.lit(False))))
@@ -76,16 +76,11 @@ def store_verdicts(judged: DataFrame, root: str) -> None:
 
 
 def read_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """One verdict row per stored delivery, from the valid and quarantine tables."""
-    valid = spark.read.option("basePath", f"{root}/verdict=valid").parquet(
-        f"{root}/verdict=valid").select(
-        "case_id", "received_at", F.lit(True).alias("is_valid"),
-        F.lit(None).cast("string").alias("reason"),
-        F.col("case_month").cast("string").alias("case_month"))
-    rejected = spark.read.parquet(f"{root}/verdict=quarantine").select(
-        "case_id", "received_at", F.lit(False).alias("is_valid"), "reason",
-        F.lit(None).cast("string").alias("case_month"))
-    return valid.unionByName(rejected)
+    """One verdict row per stored delivery, also when all or none are valid."""
+    stored = spark.read.schema("case_id long, received_at timestamp, reason string, "
+                               "verdict string, case_month string").parquet(root)
+    return stored.select("case_id", "received_at", (F.col("verdict") == "valid").alias("is_valid"),
+                         "reason", "case_month")
 
 
 def ingest_case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
