@@ -126,45 +126,41 @@ def base_value(trees: Ensemble) -> float:
 
 @dataclass
 class LeafTable:
-    """A leaf's attribution table over the distinct features on its path.
+    """A leaf and the distinct features on its path.
 
     features: indices (into the model's feature list) of the d path features.
     conditions: per path feature, a list of (threshold, goes_left) tests that
-    a row must meet to follow the path.  phi: (2^d, d) array; row p gives each
-    path feature's attribution when bit j of p says whether the row meets all
-    conditions on path feature j."""
+    a row must meet to follow the path.  ratios: per path feature, the share of
+    training weight that its conditions let through."""
 
     features: list[int]
     conditions: list[list[tuple[float, bool]]]
-    phi: np.ndarray
+    value: float
+    ratios: list[float]
 
 
 def _shapley_weights(d: int) -> list[float]:
     return [math.factorial(s) * math.factorial(d - s - 1) / math.factorial(d) for s in range(d)]
 
 
-def _leaf_phi(value: float, z: list[float]) -> np.ndarray:
-    """Exact Shapley values of v(S) = value * prod_{j in S} o_j * prod_{j not in S} z_j
-    for every pattern of o bits: phi_i = value (o_i - z_i) sum_S w(|S|)
+def pattern_phi(value: float, z: list[float], patterns: np.ndarray) -> np.ndarray:
+    """Exact Shapley values of v(S) = value * prod_{j in S} o_j * prod_{j not in S} z_j,
+    one row for each pattern, whose bit j is o_j: phi_i = value (o_i - z_i) sum_S w(|S|)
     prod_{S} o_j prod_{rest} z_j over subsets S of the other path features."""
     d = len(z)
-    w = _shapley_weights(d)
-    table = np.zeros((1 << d, d))
-    for p in range(1 << d):
-        o = [(p >> j) & 1 for j in range(d)]
-        for i in range(d):
-            # Polynomial prod_{j != i} (z_j + o_j t): coefficient s sums subsets of size s.
-            poly = [1.0]
-            for j in range(d):
-                if j == i:
-                    continue
-                nxt = [0.0] * (len(poly) + 1)
-                for s, c in enumerate(poly):
-                    nxt[s] += c * z[j]
-                    nxt[s + 1] += c * o[j]
-                poly = nxt
-            table[p, i] = value * (o[i] - z[i]) * sum(w[s] * c for s, c in enumerate(poly))
-    return table
+    w, o = np.array(_shapley_weights(d)), (patterns[:, None] >> np.arange(d)) & 1
+    out = np.zeros((len(patterns), d))
+    for i in range(d):
+        # Polynomial prod_{j != i} (z_j + o_j t): coefficient s sums subsets of size s.
+        poly = np.ones((len(patterns), 1))
+        for j in range(d):
+            if j != i:
+                wider = np.zeros((len(patterns), poly.shape[1] + 1))
+                wider[:, :-1] += poly * z[j]
+                wider[:, 1:] += poly * o[:, j, None]
+                poly = wider
+        out[:, i] = value * (o[:, i] - z[i]) * (poly @ w)
+    return out
 
 
 def leaf_tables(trees: Ensemble, features: list[str]) -> list[LeafTable]:
@@ -180,7 +176,7 @@ def leaf_tables(trees: Ensemble, features: list[str]) -> list[LeafTable]:
                 feats = sorted(conds)
                 z = [zs[f] for f in feats]
                 out.append(LeafTable([index[f] for f in feats], [conds[f] for f in feats],
-                                     _leaf_phi(node.leaf_value, z)))
+                                     node.leaf_value, z))
                 continue
             if node.fixed_branch is not None:
                 stack.append((node.fixed_branch, conds, zs))
@@ -209,7 +205,11 @@ def attribute_batch(x: np.ndarray, leaves: list[LeafTable]) -> np.ndarray:
                     le = col <= thr  # False for NaN, so a null goes right
                     ok &= le if left else ~le
                 pattern |= ok.astype(np.int64) << j
-            phi[:, leaf.features] += leaf.phi[pattern]
+            # Only patterns that occur in the batch are worked out.
+            present = np.flatnonzero(np.bincount(pattern))
+            table = np.zeros((1 << len(leaf.features), len(leaf.features)))
+            table[present] = pattern_phi(leaf.value, leaf.ratios, present)
+            phi[:, leaf.features] += table[pattern]
     return phi
 
 
