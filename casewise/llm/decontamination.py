@@ -9,6 +9,7 @@ wherever the question has one value, the document has one value too.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,13 @@ _BARE = ~_among("!\"#&'()*+,-./:;<=>?@[\\]^_`{|}~ \t\n\r\v\f")
 _IN_NUMBER = _among("0123456789.,:/-$%")
 
 
+def _accents_lowered(data: np.ndarray) -> np.ndarray:
+    """UTF-8 with the capitals from U+00C0 to U+00DE as small letters."""
+    second = data[1:]
+    capital = (data[:-1] == 0xC3) & (second >= 0x80) & (second <= 0x9E) & (second != 0x97)
+    return np.r_[data[:1], second + np.uint8(32) * capital].astype(np.uint8)
+
+
 def _unit_hashes() -> np.ndarray:
     return np.sort(Words.of(_UNITS).hashes())
 
@@ -62,7 +70,7 @@ def template_windows(texts: Sequence[str | None], sieve: np.ndarray | None = Non
         start, end = np.where(some, edge[low], words.start), np.where(some, edge[high - 1] + 1, words.end)
         counted = lambda kind: np.cumsum(np.r_[0, kind[words.data]])
         digits, numeric = counted(_DIGIT), counted(_IN_NUMBER)
-        hashes = words.hashes(start, end)
+        hashes = replace(words, data=_accents_lowered(words.data)).hashes(start, end)
         kind = np.zeros(len(start), np.int8)
         following = words.data[np.minimum(start + 1, end - 1)]
         kind[_UPPER[words.data[start]] & ~_UPPER[following]] = _NAME
