@@ -12,9 +12,9 @@ layout (``m01``..``m12``, ``annual``; ``morning_mNN``, ``afternoon_mNN``).
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,24 +43,44 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None =
         for f in schema.fields])
 
 
-# Written for a null cell, so that null and the empty string (written as a
-# quoted empty field) stay distinct; a cell whose text is exactly this token
-# reads back as null.
+# Written for a null cell.  Text cells have their backslashes doubled, so none reads as this.
 NULL_TOKEN = "\\N"
+# Cells are kept as they are, outer white space included; quotes are doubled.
+_EXACT = {"header": True, "nullValue": NULL_TOKEN, "quote": '"', "escape": '"',
+          "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _on_one_line(text: Column) -> Column:
+    doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(doubled, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def _as_it_was(text: Column) -> Column:
+    """The inverse of ``_on_one_line``: doubled backslashes are set aside first."""
+    parts = F.transform(F.split(text, r"\\\\", -1), lambda part: F.replace(
+        F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(parts, "\\")
+
+
+def _text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(f"`{f.name}`") for f in df.schema])
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write delimited text with a header, nulls as the null token and empty
-    strings as quoted empty fields."""
-    (df.write.mode("overwrite").option("header", True).option("sep", sep)
-     .option("nullValue", NULL_TOKEN).option("emptyValue", '""').csv(path))
+    r"""Write delimited text with a header, nulls as ``\N`` and empty strings as
+    quoted empty fields.
+
+    Line breaks and backslashes within text are written as ``\n``, ``\r`` and
+    ``\\``.  So each row is one line, and large files can be read in parts."""
+    (_text_columns(df, _on_one_line).write.mode("overwrite").options(**_EXACT)
+     .option("sep", sep).option("emptyValue", '""').csv(path))
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType,
                  sep: str = ",") -> DataFrame:
-    """Read back what ``write_delimited`` wrote, with a declared schema."""
-    return (spark.read.schema(schema).option("header", True).option("sep", sep)
-            .option("nullValue", NULL_TOKEN).csv(path))
+    """Read back exactly what ``write_delimited`` wrote, with a declared schema."""
+    return _text_columns(spark.read.schema(schema).options(**_EXACT).option("sep", sep).csv(path), _as_it_was)
 
 
 _MONTH = re.compile(r"^(\d{1,2})(?:\.0+)?(?:-([MA]))?$")
