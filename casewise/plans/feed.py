@@ -66,13 +66,17 @@ def with_verdict(df: DataFrame) -> DataFrame:
         "case_month", F.when(F.col("is_valid"), F.substring("cdc_case_earliest_dt", 1, 7)))
 
 
+def by_verdict(judged: DataFrame) -> DataFrame:
+    """Judged rows with ``verdict``, valid or quarantine, in place of ``is_valid``."""
+    return judged.withColumn("verdict", F.when(F.col("is_valid"), F.lit("valid")).otherwise(
+        F.lit("quarantine"))).drop("is_valid")
+
+
 def store_verdicts(judged: DataFrame, root: str) -> None:
     """One pass, one write: valid rows land under ``root/verdict=valid``
     partitioned by case_month, rejected rows with their reason under
     ``root/verdict=quarantine``.  Each of the two folders reads as a table."""
-    out = judged.withColumn(
-        "verdict", F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("quarantine")))
-    out.drop("is_valid").write.mode("overwrite").partitionBy("verdict", "case_month").parquet(root)
+    by_verdict(judged).write.mode("overwrite").partitionBy("verdict", "case_month").parquet(root)
 
 
 def read_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from casewise.plans.cohort import (
     COHORT_CTE, COHORT_SOURCE_COLUMNS, CURRENT_RECORDS_CTE, cohort_from_current,
 )
 from casewise.plans.enrichment import MODEL_TABLE_COLUMNS, attach_lookups
-from casewise.plans.feed import INGEST_CASE_REPORTS_SQL, with_verdict
+from casewise.plans.feed import INGEST_CASE_REPORTS_SQL, by_verdict, read_verdicts, with_verdict
 from casewise.plans.scoring import SCORES_CTE, given_model, score_frame
 from casewise.session import new_location
 from casewise.sources.tables import CASE_REPORTS_SCHEMA, Tables, table_path
@@ -64,31 +64,16 @@ def stream_case_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_validated_ingest(spark: SparkSession, source: str, root: str,
                          files_per_trigger: int | None = None) -> None:
-    """Two exactly-once file sinks: valid rows partitioned by case month, and
-    rejected rows with their reason."""
-    judged = with_verdict(S.read_case_stream(spark, source, files_per_trigger))
-    valid, quarantine, ck_valid, ck_quarantine = _paths(
-        root, "valid", "quarantine", "checkpoint_valid", "checkpoint_quarantine")
-    q1 = (judged.filter("is_valid").drop("is_valid", "reason").writeStream
-          .format("parquet").partitionBy("case_month").option("path", valid)
-          .option("checkpointLocation", ck_valid).trigger(availableNow=True).start())
-    q2 = (judged.filter(~F.col("is_valid")).drop("is_valid", "case_month").writeStream
-          .format("parquet").option("path", quarantine)
-          .option("checkpointLocation", ck_quarantine).trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
+    """Judge each delivered row once and keep it in one exactly-once file sink:
+    valid rows by case month, rejected rows apart with their reason."""
+    checkpoint, stored = _paths(root, "checkpoint", "deliveries")
+    judged = by_verdict(with_verdict(S.read_case_stream(spark, source, files_per_trigger)))
+    (judged.writeStream.format("parquet").partitionBy("verdict", "case_month").option("path", stored)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
 def read_validated_ingest(spark: SparkSession, root: str) -> DataFrame:
-    valid, quarantine = _paths(root, "valid", "quarantine")
-    v = spark.read.parquet(valid).select(
-        "case_id", "received_at", F.lit(True).alias("is_valid"),
-        F.lit(None).cast("string").alias("reason"),
-        F.col("case_month").cast("string").alias("case_month"))
-    q = spark.read.parquet(quarantine).select(
-        "case_id", "received_at", F.lit(False).alias("is_valid"), "reason",
-        F.lit(None).cast("string").alias("case_month"))
-    return v.unionByName(q)
+    return read_verdicts(spark, os.path.join(root, "deliveries"))
 
 
 def stream_validated_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
