@@ -17,6 +17,8 @@ from casewise.operators.aggregates import unpivot_row
 from casewise.operators.clean import missing_indicator
 
 KINDS = ("null", "unknown", "missing")
+# Columns whose indicators share one word of a mask.
+WORD_BITS = 62
 
 
 def kind_indicator(df: DataFrame, c: str, kind: str):
@@ -84,25 +86,24 @@ def missingness_correlation(df: DataFrame, cols: Sequence[str],
     """Pearson correlation of missing-value indicators for every column pair
     (column_a < column_b) and kind; null when either indicator is constant.
 
-    Each row's indicators of one kind form a bit mask over the columns.  One
-    hash aggregation counts rows per (kind, mask): missingness comes in
-    patterns, so this table is small, and the pair counts are expanded from
-    it rather than from the rows.  All counts are exact integers, so the
-    correlation is computed from exact sums."""
+    Each row's indicators of one kind form a bit mask over the columns, in as
+    many words as they need.  One aggregation counts rows per (kind, mask):
+    missingness comes in patterns, so this table is small, and the pair counts
+    are expanded from it rather than from the rows.  All counts are exact
+    integers, so the correlation is computed from exact sums."""
     names = sorted(cols)
-    if len(names) > 62:
-        raise ValueError("at most 62 columns fit in one mask")
     masks = []
     for k in kinds:
-        bits = sum((F.when(kind_indicator(df, c, k), F.lit(1 << i)).otherwise(F.lit(0))
-                    .cast("long") for i, c in enumerate(names)), F.lit(0).cast("long"))
-        masks.append(F.struct(F.lit(k).alias("kind"), bits.alias("mask")))
+        words = [sum((F.when(kind_indicator(df, c, k), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+                      for i, c in enumerate(names[begin:begin + WORD_BITS])), F.lit(0).cast("long"))
+                 for begin in range(0, len(names), WORD_BITS)]
+        masks.append(F.struct(F.lit(k).alias("kind"), F.array(*words).alias("mask")))
     patterns = (df.select(F.explode(F.array(*masks)).alias("p"))
                 .groupBy("p.kind", "p.mask").agg(F.count(F.lit(1)).alias("rows")))
     idx = F.sequence(F.lit(0), F.lit(len(names) - 1))
 
     def is_set(bit: str) -> Column:
-        return F.expr(f"(shiftright(mask, {bit}) & 1) = 1")
+        return F.expr(f"(shiftright(mask[CAST({bit} DIV {WORD_BITS} AS INT)], {bit} % {WORD_BITS}) & 1) = 1")
 
     singles = (patterns.select("kind", "mask", "rows", F.explode(idx).alias("i"))
                .filter(is_set("i"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from casewise.functions.columns import PROFILED_COLUMNS, is_sentinel
 from casewise.operators import profile as P
 from casewise.operators.clean import numeric_coercion_report
-from casewise.operators.sampling import sample_fraction
+from casewise.operators.records import latest_per_key
+from casewise.operators.sampling import draw_place, sample_fraction
 from casewise.plans.cohort import CURRENT_RECORDS_CTE, confirmed, current_records
 from casewise.session import new_location, write_stage
 from casewise.sources.tables import Tables
@@ -94,11 +95,13 @@ def sample_cases_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_missingness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """missingness_profile over the 1% sample only, with the sample size."""
     t = Tables(spark, tables_dir)
-    pop = confirmed_current(t, PROFILED_COLUMNS)
-    ids = sample_fraction(pop.select("case_id"), "case_id", SAMPLE_FRACTION, SAMPLE_SEED)
-    # The sample is at most 1% of the cases and its size is known, so its keys
-    # are broadcast to the semi join.
-    sampled = known_outcome(pop.join(F.broadcast(ids), "case_id", "left_semi"))
+    ids = sample_fraction(confirmed_current(t, []).select("case_id"), "case_id", SAMPLE_FRACTION, SAMPLE_SEED)
+    # The sample is the first cases in the order of the draw, so deliveries of
+    # later ones are left out before the wide columns are shuffled.
+    place = draw_place("case_id", SAMPLE_SEED)
+    early = t.case_reports.filter(place <= ids.agg(F.max(place)).scalar())
+    current = latest_per_key(early, columns=["current_status", *PROFILED_COLUMNS])
+    sampled = known_outcome(current.filter(confirmed(current)))
     rates = P.missingness_rates(sampled, PROFILED_COLUMNS, rows_name="sample_rows")
     return rates.select("column_name", "sample_rows", "null_rate", "unknown_rate", "missing_rate")
 
