@@ -74,11 +74,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Length and digests of every document's ids and of the text decoded from them."""
     documents, tokenizer = read(spark, folder, "documents"), vocabulary("byte_bpe_50k.json")
     lexicon = bpe.build_lexicon(documents, tokenizer)
-    encoded = documents.select("doc_id", bpe.encode("text", tokenizer, lexicon).alias("ids"))
+    encoded = documents.select("doc_id", bpe.round_trip("text", tokenizer, lexicon).alias("found"))
     return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"))
+        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
