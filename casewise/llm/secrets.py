@@ -2,7 +2,8 @@
 
 A long base64 or hexadecimal run is reported as a key only when its decoded
 bytes parse as one: nested lengths that fit, and the fields that private keys
-begin with.  A signed token is reported only when its header and claims decode
+begin with.  A run may be wrapped over lines, and its line breaks may be escaped,
+as in JSON.  A signed token is reported only when its header and claims decode
 to JSON and the header names an algorithm.
 """
 
@@ -25,10 +26,17 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}+={0,2}")
+_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+_ESCAPED = re.compile(r"\\+[nrt]?")
+#: Where a key can begin, by the bits that a character holds: base64 or hexadecimal.
+_STARTS = {6: re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nrt]))[Mb][A-Za-z0-9+/_-]{15,}={0,2}"),
+           4: re.compile(r"(?<![0-9A-Fa-f])(?:30|6[Ff])[0-9A-Fa-f]{14,}")}
+#: One line of a key, and what parts it from the next.
+_LINES = {bits: re.compile(line + r"(?:\s|\\+(?:[nrt]|(?=/)))*")
+          for bits, line in ((6, "([A-Za-z0-9+/_-]+)(={0,2})"), (4, "([0-9A-Fa-f]+)()"))}
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 
+_OPENSSH = b"openssh-key-v1\0"
 _INTEGER, _OCTETS, _OBJECT, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 
@@ -66,9 +74,8 @@ def is_private_key(data: bytes) -> bool:
     """Whether bytes are a private key: a version number, then the numbers of an
     RSA or DSA key, an elliptic-curve secret, or an algorithm and a wrapped
     key; or the length-prefixed fields of an OpenSSH key."""
-    magic = b"openssh-key-v1\0"
-    if data.startswith(magic):
-        at = len(magic)
+    if data.startswith(_OPENSSH):
+        at = len(_OPENSSH)
         for _ in range(3):
             if at + 4 > len(data):
                 return False
@@ -87,6 +94,43 @@ def is_private_key(data: bytes) -> bool:
     return tags[1] == _OCTETS or len(tags) >= 6 and set(tags) == {_INTEGER}
 
 
+def least_size(data: bytes) -> int:
+    """How many bytes a private key with this beginning takes, as far as the lengths
+    in it tell: more than there are until all lengths are known.  0 if it is none."""
+    if data.startswith(_OPENSSH):
+        at = len(_OPENSSH)
+        for skipped in (0, 0, 0, 4, 0):  # the number of keys stands before the public one
+            at += skipped
+            if at + 4 > len(data):
+                return at + 4
+            at += 4 + int.from_bytes(data[at:at + 4])
+        return at
+    if len(data) < 12 or data[0] != _SEQUENCE:
+        return 0
+    width = max(data[1] - 128, 0)
+    head = 2 + width
+    if width > 4 or data[head:head + 2] != bytes([_INTEGER, 1]):
+        return 0
+    return head + (int.from_bytes(data[2:head]) if width else data[1])
+
+
+def key_end(text: str, start: int, bits: int) -> int | None:
+    """The end of the private key that begins at ``start``, over as many lines as its
+    lengths ask for; None if there is none.  A character holds 6 or 4 ``bits``."""
+    parts, count, wanted, at = [], 0, 8 * len(_OPENSSH) // bits, start
+    while wanted <= len(text) - start and (line := _LINES[bits].match(text, at)):
+        parts.append(line[1])
+        count, at = count + len(line[1]), line.end()
+        if count < wanted:
+            continue
+        held = "".join(parts)
+        data = bytes.fromhex(held[:count // 2 * 2]) if bits == 4 else from_base64(held[:count - (count % 4 == 1)])
+        wanted = -(-8 * least_size(data) // bits)
+        if count >= wanted:
+            return line.end(2) if count == wanted and is_private_key(data) else None
+    return None
+
+
 def is_signed_header(header: str, claims: str) -> bool:
     """Whether two base64 parts are a token's JSON header, naming its algorithm, and JSON claims."""
     try:
@@ -109,11 +153,19 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     found += [("key", a, b) for a, b in hexadecimal
               if text.startswith("30", a) and (b - a) % 2 == 0 and is_private_key(bytes.fromhex(text[a:b]))]
     if "-----BEGIN" in text:
-        found += [("key", *m.span()) for m in _ARMOURED.finditer(text) if is_private_key(from_base64(m[1]))]
-    armoured = [(a, b) for kind, a, b in found if kind == "key"]
-    found += [("key", *m.span()) for m in _ENCODED.finditer(text)
-              if m[0][0] in "Mb" and not any(a <= m.start() < b for a, b in armoured)
-              and is_private_key(from_base64(m[0]))]
+        found += [("key", *m.span()) for m in _ARMOURED.finditer(text)
+                  if is_private_key(from_base64(_ESCAPED.sub("", m[1])))]
+    keys = [(a, b) for kind, a, b in found if kind == "key"]
+    for bits, starts in _STARTS.items():
+        for m in starts.finditer(text):
+            if any(a <= m.start() < b for a, b in keys):
+                continue
+            end = key_end(text, m.start(), bits)
+            if end is None and bits == 6 and is_private_key(from_base64(m[0])):
+                end = m.end()
+            if end is not None:
+                keys.append((m.start(), end))
+                found.append(("key", m.start(), end))
     if "eyJ" in text:
         found += [("signed", *m.span()) for m in _SIGNED.finditer(text) if is_signed_header(m[1], m[2])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
