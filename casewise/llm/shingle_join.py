@@ -1,11 +1,10 @@
 """Exact Jaccard join of documents by their five-word shingles, and its components.
 
-Documents and shingles form a sparse incidence matrix, whose product with its
-own transpose counts what two documents share.  The product is accumulated
-shingle by shingle, from rare to common ones.  The sizes of two sets bound the
-overlap that a link needs, so only each set's rarest fifth can begin one, and a
-pair is dropped when the counts so far and what is left of the sets cannot
-reach the bound, or when the sizes of both sets in blocks of shingles cannot.
+Shingles are ordered from rare to common.  The sizes of two sets bound the overlap
+that a link needs, so two sets that link share one of each set's rarest fifth, and
+only documents that do are paired.  A pair is dropped when the places of the shared
+shingle leave too little of the sets, or when the sizes of both sets in blocks of
+shingles cannot reach the bound.  The whole sets of all other pairs are intersected.
 
 Groups of copies are not multiplied out.  Equal sets become one node.  Each
 shingle first pairs its documents with one leader only; further pairs are
