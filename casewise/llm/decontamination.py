@@ -4,6 +4,8 @@ Words become templates: numbers, units and names give way to typed
 placeholders.  Windows of templates are hashed and joined with those of the
 benchmark.  A match counts only if its placeholders were filled consistently:
 wherever the question has one value, the document has one value too.
+Questions without such a window, which are short or mostly placeholders, are
+looked for word by word instead.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewise.llm.text import Words, in_blocks, mix, window_hashes
+from casewise.llm.text import Words, in_blocks, mix, run_hashes, window_hashes
 
 #: Words in a window, and how many of them must be no placeholders.
 WINDOW, LITERAL = 5, 3
@@ -53,6 +55,36 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(Words.of(_UNITS).hashes())
 
 
+def _bare_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each word's bare form, from its first to its last byte
+    that is no punctuation."""
+    bare = np.flatnonzero(_BARE[words.data])
+    low, high = np.searchsorted(bare, words.start), np.searchsorted(bare, words.end)
+    some = high > low
+    edge = np.r_[bare, 0]
+    start, end = np.where(some, edge[low], words.start), np.where(some, edge[high - 1] + 1, words.end)
+    return start, end, replace(words, data=_accents_lowered(words.data)).hashes(start, end)
+
+
+def word_runs(texts: Sequence[str | None], sizes: Sequence[int] | None = None) -> pd.DataFrame:
+    """The distinct runs of so many words in each text, or all its words as one run:
+    ``row`` (index of the text), ``size`` and ``hash``."""
+    texts, out = [t or "" for t in texts], [np.empty((0, 3), np.int64)]
+    for begin, stop in in_blocks(texts):
+        words = Words.of(texts[begin:stop])
+        if not len(words.start):
+            continue
+        hashes, counts = _bare_words(words)[2], np.bincount(words.text)
+        for size in np.unique(counts[counts > 0]).tolist() if sizes is None else sizes:
+            runs = run_hashes(hashes, size)
+            text = words.text[:len(runs)]
+            kept = text == words.text[size - 1:size - 1 + len(runs)]
+            if sizes is None:
+                kept &= counts[text] == size
+            out.append(np.column_stack([begin + text[kept], np.full(kept.sum(), size), runs[kept].astype(np.int64)]))
+    return pd.DataFrame(np.concatenate(out), columns=["row", "size", "hash"]).drop_duplicates()
+
+
 def template_windows(texts: Sequence[str | None], sieve: np.ndarray | None = None) -> pd.DataFrame:
     """The template windows of texts: ``row`` (index of the text), ``at`` (first
     word), ``hash`` and ``slots`` (what the placeholders stand for, in order).
@@ -62,15 +94,9 @@ def template_windows(texts: Sequence[str | None], sieve: np.ndarray | None = Non
         words = Words.of(texts[begin:stop])
         if len(words.start) < WINDOW:
             continue
-        # A word's bare form runs from its first to its last byte that is no punctuation.
-        bare = np.flatnonzero(_BARE[words.data])
-        low, high = np.searchsorted(bare, words.start), np.searchsorted(bare, words.end)
-        some = high > low
-        edge = np.r_[bare, 0]
-        start, end = np.where(some, edge[low], words.start), np.where(some, edge[high - 1] + 1, words.end)
+        start, end, hashes = _bare_words(words)
         counted = lambda kind: np.cumsum(np.r_[0, kind[words.data]])
         digits, numeric = counted(_DIGIT), counted(_IN_NUMBER)
-        hashes = replace(words, data=_accents_lowered(words.data)).hashes(start, end)
         kind = np.zeros(len(start), np.int8)
         following = words.data[np.minimum(start + 1, end - 1)]
         kind[_UPPER[words.data[start]] & ~_UPPER[following]] = _NAME
@@ -107,6 +133,30 @@ def _windows(frame: DataFrame, key: list[str], sieve: np.ndarray | None = None)
     return frame.select(*key, "text").mapInPandas(cut, f"{schema}, at int, hash long, slots array<string>")
 
 
+def _runs(frame: DataFrame, key: list[str], sizes: list[int] | None = None,
+          sieve: np.ndarray | None = None) -> DataFrame:
+    """The word runs of a frame's ``text``, with the ``key`` columns."""
+    schema = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in frame.select(*key).schema)
+
+    def cut(batches):
+        for batch in batches:
+            runs = word_runs(batch["text"].to_list(), sizes)
+            if sieve is not None:
+                runs = runs[sieve[runs["hash"].to_numpy() % SIEVE]]
+            rows = batch[key].iloc[runs.pop("row").to_numpy()].reset_index(drop=True)
+            yield pd.concat([rows, runs.reset_index(drop=True)], axis=1)
+
+    return frame.select(*key, "text").mapInPandas(cut, f"{schema}, size long, hash long")
+
+
+def _sieve(items: DataFrame) -> np.ndarray:
+    """The bits that the items' hashes set: at most SIEVE numbers, however large the benchmark."""
+    bits = items.select(F.pmod("hash", F.lit(SIEVE)).alias("bit")).distinct().toPandas()["bit"]
+    sieve = np.zeros(SIEVE, bool)
+    sieve[bits.to_numpy(np.int64)] = True
+    return sieve
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """(doc_id, text_hash, item_id, share) of documents (doc_id, text) that hold a
     benchmark item (item_id, text).
@@ -114,15 +164,12 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.5)
     ``share`` is the part of the item's windows that the document has with
     consistent placeholders; rows below the limit are left out.  Documents are
     told apart by id and text, so repeated rows give one row here and null ids
-    are kept apart by their texts.  Null texts and texts of fewer words than a
-    window match nothing, and an item so short is never found.
+    are kept apart by their texts.  An item without a window is found, with a share
+    of 1, where all its words follow each other.  Texts without words match nothing.
     """
     items = (_windows(benchmark.filter("item_id IS NOT NULL"), ["item_id"]).distinct()
              .withColumnRenamed("at", "item_at").withColumnRenamed("slots", "item_slots").checkpoint())
-    # At most SIEVE numbers, however large the benchmark.
-    bits = items.select(F.pmod("hash", F.lit(SIEVE)).alias("bit")).distinct().toPandas()["bit"]
-    sieve = np.zeros(SIEVE, bool)
-    sieve[bits.to_numpy(np.int64)] = True
+    sieve = _sieve(items)
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
 
     document = ["doc_id", "text_hash"]
@@ -135,7 +182,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.5)
     filled = F.array_distinct(F.flatten(F.col("run.filled")))
     values = F.transform("pairs", lambda p: p.item_slots)
     unclear = F.filter("values", lambda v: F.size(F.filter("values", lambda w: w == v)) > 1)
-    return (runs.withColumn("pairs", filled).withColumn("values", values).withColumn("unclear", unclear)
+    found = (runs.withColumn("pairs", filled).withColumn("values", values).withColumn("unclear", unclear)
             .select(*document, "item_id", F.explode(F.filter("run", lambda w: ~F.arrays_overlap(
                 F.transform(w.filled, lambda p: p.item_slots), F.col("unclear")))).alias("window"))
             .groupBy(*document, "item_id").agg(F.count_distinct("window.item_at").alias("found"))
@@ -143,6 +190,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.5)
             .select(*document, "item_id", (F.col("found") / F.col("windows")).alias("share"))
             .filter(F.col("share") >= share))
 
+    bare = benchmark.filter("item_id IS NOT NULL").join(sizes, "item_id", "left_anti")
+    whole = _runs(bare, ["item_id"]).distinct().checkpoint()
+    lengths = [row.size for row in whole.select("size").distinct().collect()]
+    if not lengths:
+        return found
+    exact = _runs(keyed, document, lengths, _sieve(whole)).join(whole, ["size", "hash"])
+    return found.union(exact.select(*document, "item_id", F.lit(1.0).alias("share")).distinct())
+
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """The rows and columns of ``documents`` that hold no benchmark item; see ``contaminated``."""

@@ -90,6 +90,16 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, x, np.uint64)]) for x in (_BASE, inverse))
 
 
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """As ``window_hashes``, with other values, at a cost that does not grow with ``size``."""
+    count = len(hashes) - size + 1
+    if count <= 0:
+        return np.empty(0, np.uint64)
+    powers, inverse = _powers(1 << len(hashes).bit_length())
+    sums = np.cumsum(np.r_[np.zeros(1, np.uint64), hashes * powers[:len(hashes)]])
+    return mix((sums[size:] - sums[:count]) * inverse[:count])
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, parted by ASCII white space: bytes ``start`` to
