@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import secrets as randomness
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm import (bpe, decontamination, languages, lengths, nearest, pseudonyms, quality, secrets,
-                          shingle_join, toxicity)
+from casewise.llm import (alignment, bpe, circulant, decontamination, languages, lengths, nearest, pseudonyms, quality,
+                          secrets, shingle_join, toxicity, whitening)
 from casewise.llm.text import held_out, read, remainder
 
 #: A score from which a document counts as having label 1.
@@ -105,3 +106,39 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other embeddings of every twentieth one."""
     return nearest.nearest_neighbours(read(spark, folder, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """Every embedding, in steps of 1/1024, along the ``components`` widest directions of
+    them all.  Vectors that are null, empty or hold null or non-finite entries take no part.
+    ``deviation`` is null where it exceeds a long."""
+    steps = F.transform(F.col("embedding").cast("array<double>"), lambda c: F.floor(c * 1024).cast("long") + 100_000)
+    vectors = (read(spark, folder, "embeddings")
+               .filter(F.size("embedding") > 0)
+               .filter(F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < float("inf"))))
+               .select("vec_id", steps.alias("x")))
+    model = whitening.fit_whitening(vectors, "x", components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    off = F.zip_with("x", F.lit(model.sums.tolist()), lambda x, total: x * model.count - total)
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.lit((model.variances / (model.total or 1.0)).tolist())
+    return (vectors.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whiten("x", model)).alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(whitening.identity_error(vectors, "x", model)).alias("identity_error")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, with a digest of the groups that they share."""
+    digest = lambda groups: hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+    return (alignment.align_tokenizers(read(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"),
+                                       vocabulary("piece_bpe_32k.model"), digest)
+            .withColumnRenamed("groups", "groups_sha256"))
+
+
+def close_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document by three-word shingles, and whether it stays: one of each does."""
+    return circulant.near_duplicates(read(spark, folder, "documents")).withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
