@@ -3,8 +3,9 @@
 Two permutations of 32-bit numbers give every coordinate of a signature: the
 first scatters a document's shingles, the second is read from another starting
 point for each coordinate, as if it were shifted in a circle.  Documents that
-agree on all coordinates of a band are compared; links are decided by the
-overlap of the whole sets.
+agree on all coordinates of a band may link.  A bitmap of each set bounds how much
+two of them can share, which rules out most pairs without their texts; links are
+decided by the overlap of the whole sets.
 
 Groups of copies are not multiplied out.  Equal sets become one node.  In a
 large band only a few leaders are compared with all others at first; documents
@@ -18,7 +19,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewise.llm.components import connected_components
@@ -29,6 +30,8 @@ WORDS = 3
 SIMILAR = 85
 #: Bands and coordinates in each: a link at the limit is missed once in a million times.
 BANDS, ROWS = 24, 5
+#: Bits of a set's bitmap.
+BITS = 2048
 #: Documents of a band that are all compared with each other at once.
 FEW = 8
 #: Documents that are compared with one leader in a row.
@@ -80,22 +83,39 @@ def band_hashes(coordinates: np.ndarray) -> np.ndarray:
     return out.T.astype(np.int64)
 
 
+def bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """BITS bits for each set, as longs: those that its shingles fall on."""
+    marked = np.zeros((len(sets), BITS), bool)
+    owner = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    marked[owner, (np.concatenate(sets) % np.uint64(BITS)).astype(np.int64)] = True
+    return np.packbits(marked, axis=1).view(np.int64)
+
+
+def can_link(n_a: Column, n_b: Column, bits_a: Column, bits_b: Column) -> Column:
+    """Whether sets of these sizes and bitmaps can share enough.  Every bit that only
+    one of them has stands for at least one shingle that the other lacks."""
+    apart = sum((F.bit_count(F.get(bits_a, F.lit(i)).bitwiseXOR(F.get(bits_b, F.lit(i)))) for i in range(BITS // 64)),
+                F.lit(0))
+    return (100 + SIMILAR) * (n_a + n_b - apart) >= 2 * SIMILAR * (n_a + n_b)
+
+
 def _outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each row's set size, a digest of the set, and its bands."""
+    """Each row's set size, a digest of the set, its bands and its bitmap."""
     for batch in batches:
         texts = batch["text"].to_list()
         for start, end in in_blocks([text or "" for text in texts]):
             sets = list(shingle_sets(texts[start:end]))
             filled = [i for i, own in enumerate(sets) if len(own)]
-            bands = np.empty(len(sets), object)
+            bands, bits = np.empty((2, len(sets)), object)
             if filled:
-                hashes = band_hashes(signatures([sets[i] for i in filled], BANDS * ROWS))
-                for i, own in zip(filled, hashes):
-                    bands[i] = own
+                some = [sets[i] for i in filled]
+                for i, own, marked in zip(filled, band_hashes(signatures(some, BANDS * ROWS)), bitmaps(some)):
+                    bands[i], bits[i] = own, marked
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].iloc[start:end].to_numpy(), "row": batch["row"].iloc[start:end].to_numpy(),
                 "n_shingles": [len(own) for own in sets],
-                "key": [hashlib.blake2b(own.tobytes(), digest_size=16).digest() for own in sets], "bands": bands})
+                "key": [hashlib.blake2b(own.tobytes(), digest_size=16).digest() for own in sets], "bands": bands,
+                "bits": bits})
 
 
 def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,16 +157,16 @@ def _linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _pairs(members: DataFrame, leaders: int) -> DataFrame:
-    """(a, b) of documents to compare: within each band (band, node, n, weight,
-    component, held) all that are still apart, or where more than FEW times
-    ``leaders`` share it, all with one leader for each of so many parts."""
+    """(a, b) of documents to compare, of those that can link: within each band (band,
+    node, n, bits, weight, component, held) all that are still apart, or where more
+    than FEW times ``leaders`` share it, all with one leader for each of so many parts."""
     small = F.col("held") <= FEW * leaders
     part = F.pmod(F.xxhash64("node"), F.when(small, F.lit(1 << 40)).otherwise(leaders))
-    one = F.max_by(F.struct("node", "n", "component", "weight"), F.struct("weight", "node")).alias("one")
+    one = F.max_by(F.struct("node", "n", "bits", "component", "weight"), F.struct("weight", "node")).alias("one")
     chosen = members.groupBy("band", part.alias("part")).agg(one).select("band", "one.*")
     x, y = chosen.alias("x"), members.alias("y")
     first = F.struct("x.weight", "x.node") > F.struct("y.weight", "y.node")
-    alike = 100 * F.least("x.n", "y.n") >= SIMILAR * F.greatest("x.n", "y.n")
+    alike = can_link(*[F.col(c) for c in ("x.n", "y.n", "x.bits", "y.bits")])
     return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
                    & alike & (first | (F.col("y.held") > FEW * leaders)))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
@@ -165,18 +185,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "row", F.xxhash64("doc_id", "text"))
     # Ids travel as text: pandas would round large ones where others are null.
     outlined = (rows.withColumn("doc_id", F.col("doc_id").cast("string"))
-                .mapInPandas(_outline, "doc_id string, row long, n_shingles long, key binary, bands array<long>")
+                .mapInPandas(_outline, "doc_id string, row long, n_shingles long, key binary, bands array<long>, "
+                                       "bits array<long>")
                 .withColumn("doc_id", F.col("doc_id").cast("long")).checkpoint())
     sets = (outlined.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("key")
             .agg(F.min("row").alias("node"), F.min("doc_id").alias("first"), F.any_value("n_shingles").alias("n"),
-                 F.any_value("bands").alias("bands")).checkpoint())
+                 F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits")).checkpoint())
 
     held = sets.select("node", "n", F.explode("bands").alias("band"))
     several = held.groupBy("band").agg(F.count("*").alias("held")).filter("held > 1")
     shared = held.join(several, "band").checkpoint()
     # The document that shares most bands leads: the original of a group of copies.
     weights = shared.groupBy("node").agg(F.sum("held").alias("weight"))
-    open_bands = shared.join(weights, "node").withColumn("component", F.col("node")).checkpoint()
+    open_bands = (shared.join(weights.join(sets.select("node", "bits"), "node"), "node")
+                  .withColumn("component", F.col("node")).checkpoint())
     links, leaders = None, 1
     while not open_bands.isEmpty():
         new = _linked(_pairs(open_bands, leaders).checkpoint(), rows)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from casewise.llm import circulant
 
@@ -59,5 +60,17 @@ def test_equal_coordinates_estimate_the_similarity():
     assert abs((one == other).mean() - 1 / 3) < 0.04
 
 
+def test_bitmaps_rule_out_no_link(spark):
+    rng = np.random.default_rng(4)
+    numbers = rng.integers(0, 2**63, 900).astype(np.uint64)
+    # The sets share 701 to 800 numbers with the first; the last shares none.
+    sets = [np.unique(numbers[k:k + 800]) for k in range(0, 100)] + [np.unique(rng.integers(0, 2**63, 800).astype(np.uint64))]
+    rows = [(len(own), bits.tolist(), len(np.intersect1d(own, sets[0]))) for own, bits in zip(sets, circulant.bitmaps(sets))]
+    table = spark.createDataFrame([(*row, rows[0][1]) for row in rows], "n long, bits array<long>, both long, first array<long>")
+    kept = table.select("both", circulant.can_link(F.lit(800), F.col("n"), F.col("first"), F.col("bits")).alias("may")).collect()
+    assert all(r.may for r in kept if 100 * r.both >= 85 * (1600 - r.both))
+    assert not kept[-1].may
+
+
 def test_no_documents_give_no_components(spark):
     assert circulant.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
