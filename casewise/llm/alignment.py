@@ -45,18 +45,18 @@ FOUND = ("doc_id string, n_a long, n_b long, n_groups long, n_links long, groups
 
 @dataclass(frozen=True)
 class Side:
-    """One tokenizer: how it encodes texts, and the bytes of each of its tokens."""
+    """One tokenizer: how it encodes texts, the bytes of each of its tokens, and its
+    ids in writing, first as they stand within a group and then as they close one."""
 
     encode: Callable[[list[str]], list]
-    tokens: list[bytes]
+    tokens: np.ndarray
     lengths: np.ndarray
-    within: list[str]
-    last: list[str]
+    written: np.ndarray
 
 
 def _side(encode: Callable, tokens: list[bytes], last: str) -> Side:
-    return Side(encode, tokens, np.array([len(t) for t in tokens]), [f"{i}," for i in range(len(tokens))],
-                [f"{i}{last}" for i in range(len(tokens))])
+    return Side(encode, np.array(tokens, object), np.array([len(t) for t in tokens]),
+                np.array([f"{i}{end}" for end in (",", last) for i in range(len(tokens))], object))
 
 
 @lru_cache(maxsize=2)
@@ -82,7 +82,7 @@ def pieces(path: str) -> Side:
 
 
 def _whole(side: Side, ids: np.ndarray, text: bytes) -> bool:
-    return b"".join(map(side.tokens.__getitem__, ids.tolist())) == text
+    return b"".join(side.tokens[ids].tolist()) == text
 
 
 def align(texts: Sequence[str | None], a: Side, b: Side) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
@@ -121,15 +121,11 @@ def align(texts: Sequence[str | None], a: Side, b: Side) -> tuple[pd.DataFrame,
     # The groups in writing: each one's tokens of the first side, then those of the second.
     group_a, group_b, groups = group[in_a], group[in_b], int(both.sum())
     sizes_a, sizes_b = np.bincount(group_a, minlength=groups), np.bincount(group_b, minlength=groups)
-    order = np.empty(len(of_a) + len(of_b), np.int64)
-    order[np.arange(len(of_a)) + (np.cumsum(sizes_b) - sizes_b)[group_a]] = np.arange(len(of_a))
-    order[np.arange(len(of_b)) + np.cumsum(sizes_a)[group_b]] = np.arange(len(of_b)) + len(of_a)
-    words = [(side.last if end else side.within)[i] for side, own, closing in ((a, of_a, both[in_a]), (b, of_b, both[in_b]))
-             for i, end in zip(own.tolist(), closing.tolist())]
+    words = np.empty(len(of_a) + len(of_b), object)
+    words[np.arange(len(of_a)) + (np.cumsum(sizes_b) - sizes_b)[group_a]] = a.written[of_a + len(a.tokens) * both[in_a]]
+    words[np.arange(len(of_b)) + np.cumsum(sizes_a)[group_b]] = b.written[of_b + len(b.tokens) * both[in_b]]
     stops = np.cumsum(n_a + n_b).tolist()
-    order = order.tolist()
-    out.loc[rows, "groups"] = ["".join(map(words.__getitem__, order[start:stop]))[:-1]
-                               for start, stop in zip([0, *stops], stops)]
+    out.loc[rows, "groups"] = ["".join(words[start:stop].tolist())[:-1] for start, stop in zip([0, *stops], stops)]
     out.loc[rows, ["n_a", "n_b", "n_groups", "n_links"]] = np.stack(
         [n_a, n_b, np.bincount(text[both], minlength=len(rows)), np.bincount(text, minlength=len(rows))], axis=1)
     return out, links, rows[text]
