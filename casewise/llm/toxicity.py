@@ -33,6 +33,8 @@ STEMS = (4, 5, 6, 7)
 LEVELS = (1, 2, 3, 5)
 #: Votes that the rate among examples without terms counts for.
 PRIOR = 0.3
+#: Terms that one task counts before it hands its counts on.
+COUNTED = 100_000
 
 
 @dataclass(frozen=True)
@@ -130,8 +132,15 @@ def _sketch(texts: pd.Series) -> pd.Series:
 
 
 def _term_totals(batches):
-    """In how many of a partition's examples, by label, each term occurs."""
+    """In how many of a partition's examples, by label, each term occurs.  Counts are
+    handed on in parts, so that a task never holds the terms of all its texts."""
     held = Counter(), Counter()
+
+    def totals() -> pd.DataFrame:
+        terms = list(held[0].keys() | held[1].keys())
+        return pd.DataFrame({"term": pd.Series(terms, dtype=object), "n": [held[0][t] for t in terms],
+                             "p": [held[1][t] for t in terms]})
+
     for batch in batches:
         for label, text in zip(batch["label"], batch["text"]):
             times: Counter[str] = Counter()
@@ -139,9 +148,10 @@ def _term_totals(batches):
                 for stem in stems_of(word):
                     times[stem] += n
             held[label].update([term for stem, n in times.items() for term in levels(stem, n)])
-    terms = list(held[0].keys() | held[1].keys())
-    yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "n": [held[0][t] for t in terms],
-                        "p": [held[1][t] for t in terms]})
+            if len(held[0]) + len(held[1]) > COUNTED:
+                yield totals()
+                held = Counter(), Counter()
+    yield totals()
 
 
 def telling_terms(examples: DataFrame, association: float = 0.02, ratio: float = 6.0,
