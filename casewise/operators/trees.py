@@ -3,7 +3,9 @@
 A node table has one row per node: (tree_id, node_id, feature, threshold,
 left, right, value, cover).  A row goes left when its feature value is at or
 below the threshold; a null value goes right; a feature the row does not have
-counts as 0.  The margin is the sum of one leaf value per tree (log-odds).
+counts as 0.  The margin is the sum of one leaf value per tree (log-odds).  Only a
+node with a feature, a threshold and two children that exist is a split; every
+other node is a leaf, worth 0 without a value.
 
 The model is small and bounded (trees x nodes per tree); it is collected once
 after a size check.  Scoring compiles every tree into one nested CASE
@@ -23,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 @dataclass(frozen=True)
 class Node:
     feature: str | None
@@ -35,44 +36,44 @@ class Node:
 
     @property
     def is_leaf(self) -> bool:
-        """A node missing either child ends the path."""
-        return self.left is None or self.right is None
-
-    @property
-    def fixed_branch(self) -> int | None:
-        """The child every row takes when the split cannot depend on the row:
-        no feature (value 0 is compared) or no threshold (every row goes right)."""
-        if self.threshold is None:
-            return self.right
-        if self.feature is None:
-            return self.left if 0.0 <= self.threshold else self.right
-        return None
+        return self.feature is None
 
     @property
     def leaf_value(self) -> float:
-        """The leaf's value; a leaf without one contributes 0."""
         return 0.0 if self.value is None else float(self.value)
 
 
 Ensemble = dict[int, dict[int, Node]]
 
 
+def _reachable(tree: dict[int, Node]) -> dict[int, Node]:
+    """The nodes that can be reached from node 0, each a whole split or a plain leaf.
+    A tree without node 0 is a leaf worth 0."""
+    out, waiting = {}, [0]
+    while waiting:
+        number = waiting.pop()
+        node = tree.get(number, Node(None, None, None, None, None, 1.0))
+        split = (node.feature is not None and node.threshold is not None
+                 and node.left in tree and node.right in tree)
+        out[number] = node if split else Node(None, None, None, None, node.value, node.cover)
+        if split:
+            waiting += [node.left, node.right]
+    return out
+
+
 def collect_ensemble(nodes: DataFrame) -> Ensemble:
-    """The node table, which is a model and not data, as {tree_id: {node_id: Node}}."""
+    """The node table, which is a model and not data, as {tree_id: {node_id: Node}}:
+    splits and leaves told apart, and nodes cut off from the root left out."""
     trees: Ensemble = {}
     for r in nodes.distinct().collect():
         trees.setdefault(int(r.tree_id), {})[int(r.node_id)] = Node(
-            r.feature, r.threshold,
-            None if r.left is None else int(r.left),
-            None if r.right is None else int(r.right),
-            r.value, float(r.cover))
-    return trees
+            r.feature, r.threshold, r.left, r.right, r.value, float(r.cover))
+    return {number: _reachable(tree) for number, tree in trees.items()}
 
 
 def used_features(trees: Ensemble) -> list[str]:
     """Features split on by at least one tree, sorted."""
-    return sorted({n.feature for t in trees.values() for n in t.values()
-                   if not n.is_leaf and n.fixed_branch is None})
+    return sorted({n.feature for t in trees.values() for n in t.values() if not n.is_leaf})
 
 
 def sql_double(x: float) -> str:
@@ -90,8 +91,6 @@ def margin_sql(trees: Ensemble, feature_sql: Callable[[str], str]) -> str:
         node = tree[node_id]
         if node.is_leaf:
             return sql_double(node.leaf_value)
-        if node.fixed_branch is not None:
-            return walk(tree, node.fixed_branch)
         return (f"CASE WHEN {feature_sql(node.feature)} <= {sql_double(node.threshold)} "
                 f"THEN {walk(tree, node.left)} ELSE {walk(tree, node.right)} END")
 
@@ -113,8 +112,6 @@ def base_value(trees: Ensemble) -> float:
         node = tree[nid]
         if node.is_leaf:
             return node.leaf_value
-        if node.fixed_branch is not None:
-            return expect(tree, node.fixed_branch)
         left, right = tree[node.left], tree[node.right]
         return (left.cover * expect(tree, node.left)
                 + right.cover * expect(tree, node.right)) / node.cover
@@ -178,9 +175,6 @@ def leaf_tables(trees: Ensemble, features: list[str]) -> list[LeafTable]:
                 out.append(LeafTable([index[f] for f in feats], [conds[f] for f in feats],
                                      node.leaf_value, z))
                 continue
-            if node.fixed_branch is not None:
-                stack.append((node.fixed_branch, conds, zs))
-                continue
             for child, left in ((node.left, True), (node.right, False)):
                 c = dict(conds)
                 c[node.feature] = conds.get(node.feature, []) + [(float(node.threshold), left)]

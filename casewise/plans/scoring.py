@@ -113,14 +113,9 @@ def shap_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shap_base_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected margin of the given ensemble, from its node table."""
-    nodes = Tables(spark, tables_dir).booster_nodes.distinct()
-    roots = nodes.filter(F.col("node_id") == 0).select("tree_id", F.col("cover").alias("_root"))
-    leaves = nodes.filter(F.col("left").isNull() | F.col("right").isNull())
-    # One row per tree: bounded by the ensemble size.
-    per_leaf = leaves.join(F.broadcast(roots), "tree_id")
-    return per_leaf.agg(
-        F.count_distinct("tree_id").alias("trees"),
-        F.sum(F.col("value") * F.col("cover") / F.col("_root")).alias("base_value"))
+    trees = given_model(Tables(spark, tables_dir))
+    return spark.createDataFrame([(len(trees), TR.base_value(trees) if trees else None)],
+                                 "trees long, base_value double")
 
 
 def shap_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,8 +203,16 @@ def _feature_value_sql(feature: str, row: str) -> str:
             f"(CASE {onehot} ELSE 0.0 END) END)")
 
 
-SCORES_CTE = MODEL_TABLE_CTE + """,
-nodes AS (SELECT DISTINCT * FROM booster_nodes),
+# Only a node with a feature, a threshold and two children that exist is a split.
+NODES_CTE = """nodes AS (
+  SELECT DISTINCT n.*, n.feature IS NOT NULL AND n.threshold IS NOT NULL
+    AND l.node_id IS NOT NULL AND r.node_id IS NOT NULL AS split
+  FROM booster_nodes n
+  LEFT JOIN booster_nodes l ON l.tree_id = n.tree_id AND l.node_id = n."left"
+  LEFT JOIN booster_nodes r ON r.tree_id = n.tree_id AND r.node_id = n."right"
+)"""
+
+SCORES_CTE = MODEL_TABLE_CTE + ", " + NODES_CTE + """,
 walk AS (
   SELECT m.case_id, n.tree_id, n.node_id FROM model_table m
   CROSS JOIN (SELECT tree_id, node_id FROM nodes WHERE node_id = 0) n
@@ -220,12 +223,12 @@ walk AS (
   FROM walk w
   JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
   JOIN model_table m ON m.case_id = w.case_id
-  WHERE n."left" IS NOT NULL AND n."right" IS NOT NULL
+  WHERE n.split
 ),
 margins AS (
   SELECT w.case_id, list_sum(list(coalesce(n.value, 0.0) ORDER BY w.tree_id)) AS margin FROM walk w
   JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
-  WHERE n."left" IS NULL OR n."right" IS NULL GROUP BY w.case_id
+  WHERE NOT n.split GROUP BY w.case_id
 ),
 scores AS (
   SELECT m.case_id, m.death_yn AS label, coalesce(g.margin, 0.0) AS margin,
@@ -301,8 +304,13 @@ SELECT least(floor(10 * score), 9)::INTEGER AS band, count(*) AS cases,
        (count(*) FILTER (WHERE label = 1))::DOUBLE / count(*) AS observed_rate
 FROM scores GROUP BY band"""
 
-SHAP_BASE_VALUE_SQL = """
-WITH nodes AS (SELECT DISTINCT * FROM booster_nodes)
-SELECT count(DISTINCT l.tree_id) AS trees, sum(l.value * l.cover / r.cover) AS base_value
-FROM nodes l JOIN nodes r ON r.tree_id = l.tree_id AND r.node_id = 0
-WHERE l."left" IS NULL OR l."right" IS NULL"""
+SHAP_BASE_VALUE_SQL = "WITH RECURSIVE " + NODES_CTE + """,
+reached AS (
+  SELECT * FROM nodes WHERE node_id = 0
+  UNION ALL
+  SELECT n.* FROM reached p JOIN nodes n ON n.tree_id = p.tree_id AND n.node_id IN (p."left", p."right") WHERE p.split
+)
+SELECT (SELECT count(DISTINCT tree_id) FROM nodes) AS trees,
+       sum(coalesce(l.value, 0) * l.cover / r.cover) AS base_value
+FROM reached l JOIN nodes r ON r.tree_id = l.tree_id AND r.node_id = 0
+WHERE NOT l.split"""

@@ -137,3 +137,32 @@ def test_roc_curve_laws(spark, odd_dir):
     for a, b in zip(pts, pts[1:]):
         assert b.fpr >= a.fpr and b.tpr >= a.tpr
     assert pts[-1].fpr == 1.0 and pts[-1].tpr == 1.0
+
+
+# Three trees with gaps, worked by hand: a root without a threshold is a leaf; a split
+# whose right child does not exist is one too, and cuts off node 3; a leaf without a
+# value counts as 0.
+GAPPY_MODEL = [
+    (0, 0, "medcond_yn", None, 1, 2, 0.5, 10.0),
+    (0, 1, "fever_yn", 0.5, 2, 2, 9.0, 5.0),
+    (0, 2, None, None, None, None, 9.0, 5.0),
+    (1, 0, "hosp_yn", 0.5, 1, 2, None, 10.0),
+    (1, 1, "cough_yn", 0.5, 3, 7, 2.0, 6.0),
+    (1, 2, None, None, None, None, None, 4.0),
+    (1, 3, None, None, None, None, 9.0, 6.0),
+    (2, 0, None, 0.5, 1, 2, None, 10.0),
+    (2, 1, None, None, None, None, 9.0, 5.0),
+    (2, 2, None, None, None, None, 9.0, 5.0),
+]
+
+
+def test_incomplete_splits_are_leaves(spark):
+    trees = TR.collect_ensemble(spark.createDataFrame(GAPPY_MODEL, BOOSTER_NODES_SCHEMA))
+    assert TR.used_features(trees) == ["hosp_yn"]
+    assert TR.base_value(trees) == pytest.approx(0.5 + 2.0 * 0.6)
+    cases = spark.createDataFrame([(1, 0), (2, 1), (3, None)], "case_id long, hosp_yn int")
+    margins = {r.case_id: r.m for r in cases.select(
+        "case_id", TR.margin_expression(trees, S.model_feature).alias("m")).collect()}
+    assert margins == {1: 2.5, 2: 0.5, 3: 0.5}
+    for r in TR.shap_long(cases, trees, S.model_feature).collect():
+        assert TR.base_value(trees) + r.phi == pytest.approx(margins[r.case_id])
