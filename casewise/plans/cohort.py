@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewise.catalogue import Catalogue
 from casewise.functions.columns import (
     COHORT_EXCLUDED_STATES, CONFIRMED_STATUS, FLAGS, is_missing, male_female,
     parse_date, truncate_to_int, valid_date, yes_no,
 )
 from casewise.operators.records import latest_per_key
-from casewise.session import new_location, write_stage
 from casewise.sources.tables import Tables
 
 COHORT_SOURCE_COLUMNS = (
@@ -80,9 +80,9 @@ def cohort_frame(t: Tables) -> DataFrame:
 
 
 def build_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the cohort and write it as a stage table (a rerun replaces it)."""
+    """The stored cohort, built anew if case records have changed."""
     t = Tables(spark, tables_dir)
-    return write_stage(cohort_frame(t), new_location(spark, "cohort"))
+    return Catalogue(spark, tables_dir).build("cohort", ["case_reports"], lambda: cohort_frame(t))
 
 
 # ---------------------------------------------------------------------------

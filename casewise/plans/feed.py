@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casewise.catalogue import Catalogue
 from casewise.functions.columns import (
     CASE_STATUSES, FLAGS, SENTINELS, epoch_day, lag_days, utc_date, valid_date,
 )
 from casewise.operators.records import earliest_per_key, latest_per_key
-from casewise.session import new_location, write_stage
+from casewise.session import new_location
 from casewise.sources.tables import CASE_REPORTS_SCHEMA, Tables
 
 VERDICT_COLUMNS = ["case_id", "received_at", "is_valid", "reason", "case_month"]
@@ -106,9 +107,10 @@ def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def merge_case_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current case table, one row per case, written as a stage table."""
+    """The stored current case table, one row per case, brought up to date if deliveries have changed."""
     t = Tables(spark, tables_dir)
-    return write_stage(merge_deliveries(None, t.case_reports), new_location(spark, "current"))
+    return Catalogue(spark, tables_dir).build("current_cases", ["case_reports"],
+                                              lambda: merge_deliveries(None, t.case_reports))
 
 
 def previous_in_key(df: DataFrame, key: str, order: str, value: str,
