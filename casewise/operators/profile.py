@@ -131,3 +131,14 @@ def missingness_correlation(df: DataFrame, cols: Sequence[str],
     va, vb = n * a - a * a, n * b - b * b
     corr = F.when((va > 0) & (vb > 0), (n * ab - a * b) / F.sqrt(va * vb))
     return out.select("kind", "column_a", "column_b", corr.alias("corr"))
+
+
+def column_contents(df: DataFrame) -> DataFrame:
+    """(column_name, rows, filled, distinct_values): filled cells and different values of
+    each column.  Equal values are folded before they are shuffled."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
+                      for c in df.columns])
+    values = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    return values.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+        F.count("value").alias("distinct_values"))

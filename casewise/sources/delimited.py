@@ -30,7 +30,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None =
     raw = (spark.read.option("header", True).option("sep", sep)
            .option("inferSchema", False).option("nullValue", None)
            .option("emptyValue", "").option("quote", '"').option("escape", '"')
-           .csv(path))
+           .option("multiLine", True).csv(path))
     cleaned = raw.select(*[
         F.when(~F.coalesce(F.trim(F.col(f"`{c}`")).isin(*na_tokens), F.lit(False)),
                F.col(f"`{c}`")).alias(c)
@@ -113,3 +113,29 @@ def read_station_normals(spark: SparkSession, path: str, sep: str = ";",
         if name is not None:
             cols.append(F.trim(F.col(f"`{c}`")).try_cast("double").alias(name))
     return raw.select(*cols)
+
+
+# Read for a quoted empty cell, to keep it apart from a null one, which has no quotes.
+# From the private range of letters, which no published text uses.
+_QUOTED_EMPTY = "\ue000\ue001\ue000"
+_PUBLISHED = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": "",
+              "emptyValue": _QUOTED_EMPTY, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def import_published(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+                     line_end: str = "\n") -> DataFrame:
+    """A published delimited text with a header as a typed table, no value changed.
+
+    Text keeps its outer white space, line breaks, quotes, and words such as ``NA``;
+    an empty cell is null without quotes and empty text with them.  Columns get
+    ``schema``'s names, order and types; month headers such as ``1-M`` find their
+    column.  A missing column or a cell that does not parse as its type is an error.
+    """
+    text = spark.read.options(**_PUBLISHED).option("sep", sep).option("lineSep", line_end).csv(path)
+    places = {name if name in schema.names else station_column_name(name): name for name in text.columns}
+    missing = [name for name in schema.names if name not in places]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    cells = {name: F.col(f"`{places[name]}`") for name in schema.names}
+    return text.select(*[F.when(cells[f.name] == _QUOTED_EMPTY, "").otherwise(cells[f.name]).cast(f.dataType).alias(f.name)
+                         for f in schema])
