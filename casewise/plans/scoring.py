@@ -8,13 +8,15 @@ path-dependent Shapley values computed in Arrow batches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casewise.functions.columns import NUMERIC_FEATURES, ONE_HOT_COLUMNS, safe_corr
+from casewise.functions.columns import NUMERIC_FEATURES, ONE_HOT_COLUMNS, safe_corr, safe_ratio
 from casewise.operators import metrics as M
 from casewise.operators import trees as TR
-from casewise.plans.enrichment import MODEL_TABLE_CTE, model_table_frame
+from casewise.plans.enrichment import MODEL_TABLE_CTE, enriched_cohort, model_table_frame
 from casewise.session import new_location, write_stage
 from casewise.sources.tables import Tables
 
@@ -44,10 +46,11 @@ def model_feature_column(name: str | None) -> Column:
     return F.expr(model_feature(name))
 
 
-def score_frame(table: DataFrame, trees: TR.Ensemble) -> DataFrame:
-    """label, margin, score and predicted class for every row of a modelling table."""
+def score_frame(table: DataFrame, trees: TR.Ensemble, carry: Sequence[str] = ()) -> DataFrame:
+    """label, margin, score and predicted class for every row of a modelling table,
+    beside the columns to ``carry``."""
     margin = TR.margin_expression(trees, model_feature)
-    scored = table.select("case_id", F.col("death_yn").alias("label"), margin.alias("margin"))
+    scored = table.select("case_id", *carry, F.col("death_yn").alias("label"), margin.alias("margin"))
     score = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
     return scored.withColumn("score", score).withColumn(
         "predicted", (F.col("score") > 0.5).cast("int"))
@@ -99,6 +102,26 @@ def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "band", "cases", "deaths", "mean_score", "observed_rate")
 
 
+AUDITED = ("sex", "age_group", "race_ethnicity_combined", "res_state", "case_month")
+
+
+def model_audit_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the given model works for each sex, age group, race, state and case month."""
+    t = Tables(spark, tables_dir)
+    cases = enriched_cohort(t).withColumn("case_month", F.substring("cdc_case_earliest_dt", 1, 7))
+    levels = F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).cast("string").alias("level")) for c in AUDITED])
+    scored = score_frame(cases, given_model(t), AUDITED).select(
+        F.inline(levels), "label", "score", "predicted", F.round("margin", 9).alias("margin")).checkpoint()
+    died, caught = F.col("label") == 1, F.col("predicted") == 1
+    rates = scored.groupBy("dimension", "level").agg(
+        F.count("*").alias("cases"), F.count_if(died).alias("deaths"), F.sum("score").alias("expected_deaths"),
+        safe_ratio(F.count_if(died & caught), F.count_if(died)).alias("recall"),
+        safe_ratio(F.count_if(~died & caught), F.count_if(~died)).alias("false_alarm_rate"))
+    # Scores are ranked in ranges over all groups at once, so a large group is many tasks' work.
+    ranked = M.roc_auc(scored, score="margin", by=["dimension", "level"]).select("dimension", "level", "auc")
+    return rates.join(ranked, ["dimension", "level"])
+
+
 # --------------------------------------------------------------------------- attribution
 
 def shap_frame(t: Tables, carry=None) -> DataFrame:
@@ -314,3 +337,16 @@ SELECT (SELECT count(DISTINCT tree_id) FROM nodes) AS trees,
        sum(coalesce(l.value, 0) * l.cover / r.cover) AS base_value
 FROM reached l JOIN nodes r ON r.tree_id = l.tree_id AND r.node_id = 0
 WHERE NOT l.split"""
+
+MODEL_AUDIT_BY_GROUP_SQL = "WITH RECURSIVE " + SCORES_CTE + """,
+levels AS (""" + " UNION ALL ".join(
+    f"SELECT case_id, '{c}' AS dimension, " + ("substr(cdc_case_earliest_dt, 1, 7)" if c == "case_month" else f"{c}::VARCHAR")
+    + " AS level FROM cohort" for c in AUDITED) + """),
+scored AS (SELECT dimension, level, label, score, predicted, round(margin, 9) AS margin FROM levels JOIN scores USING (case_id)),
+pairs AS (
+  SELECT dimension, level, avg(CASE WHEN a.margin > b.margin THEN 1.0 WHEN a.margin = b.margin THEN 0.5 ELSE 0.0 END) AS auc
+  FROM scored a JOIN scored b USING (dimension, level) WHERE a.label = 1 AND b.label = 0 GROUP BY ALL)
+SELECT dimension, level, count(*) AS cases, count(*) FILTER (WHERE label = 1) AS deaths, sum(score) AS expected_deaths,
+       avg(predicted) FILTER (WHERE label = 1) AS recall, avg(predicted) FILTER (WHERE label = 0) AS false_alarm_rate,
+       any_value(auc) AS auc
+FROM scored LEFT JOIN pairs USING (dimension, level) GROUP BY dimension, level"""
