@@ -11,12 +11,11 @@ from casewise.catalogue import Catalogue
 from casewise.plans.cohort import cohort_from_current
 from casewise.plans.enrichment import MODEL_TABLE_COLUMNS, attach_lookups
 from casewise.plans.feed import merge_deliveries
-from casewise.plans.modelling import split_frame
+from casewise.plans.modelling import MODEL_SOURCES, split_frame
 from casewise.plans.scoring import given_model, score_frame
 from casewise.sources.tables import Tables
 
 CASES = ("case_reports",)
-LOOKUPS = (*CASES, "station_temperature", "station_wind", "station_humidity", "county_census")
 
 
 def refresh(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -26,9 +25,9 @@ def refresh(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     steps = {
         "current_cases": (CASES, lambda: merge_deliveries(None, t.case_reports)),
         "cohort": (CASES, lambda: cohort_from_current(stored.read("current_cases"))),
-        "model_table": (LOOKUPS, lambda: attach_lookups(stored.read("cohort"), t).select(*MODEL_TABLE_COLUMNS)),
-        "split": (LOOKUPS, lambda: split_frame(stored.read("model_table"))),
-        "scores": ((*LOOKUPS, "booster_nodes"), lambda: score_frame(stored.read("model_table"), given_model(t))),
+        "model_table": (MODEL_SOURCES, lambda: attach_lookups(stored.read("cohort"), t).select(*MODEL_TABLE_COLUMNS)),
+        "split": (MODEL_SOURCES, lambda: split_frame(stored.read("model_table"))),
+        "scores": ((*MODEL_SOURCES, "booster_nodes"), lambda: score_frame(stored.read("model_table"), given_model(t))),
     }
     return {name: stored.build(name, sources, make) for name, (sources, make) in steps.items()}
 
