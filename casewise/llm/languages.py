@@ -80,7 +80,7 @@ def language_prototypes(examples: DataFrame, size: int = 5000) -> dict[str, np.n
     About ``size`` documents of each language, chosen by a hash of the id,
     are bundled; languages with fewer use them all.
     """
-    examples = examples.filter("text IS NOT NULL AND lang IS NOT NULL")
+    examples = examples.select("doc_id", "lang", "text").filter("text IS NOT NULL AND lang IS NOT NULL")
     # One row for each language, as in the model itself.
     shares = examples.groupBy("lang").agg((F.lit(float(size)) / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("languages")), F.lit(1 << 20)) / (1 << 20)
