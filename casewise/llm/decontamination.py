@@ -2,8 +2,9 @@
 
 Words become templates: numbers, units and names give way to typed
 placeholders.  Windows of templates are hashed and joined with those of the
-benchmark.  A match counts only if its placeholders were filled consistently:
-wherever the question has one value, the document has one value too.
+benchmark.  Where one matches, the whole question is compared at that position.
+A match counts only if its placeholders were filled consistently: wherever the
+question has one value, the document has one value too.
 Questions without such a window, which are short or mostly placeholders, are
 looked for word by word instead.
 """
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewise.llm.text import Words, in_blocks, mix, run_hashes, window_hashes
+from casewise.session import new_location, write_stage
 
-#: Words in a window, and how many of them must be no placeholders.
+#: Words in a window, and how many of them must be no placeholders for it to find a question.
 WINDOW, LITERAL = 5, 3
 #: Bits that a document window must pass before it is joined.
 SIEVE = 1 << 20
@@ -85,10 +87,19 @@ def word_runs(texts: Sequence[str | None], sizes: Sequence[int] | None = None) -
     return pd.DataFrame(np.concatenate(out), columns=["row", "size", "hash"]).drop_duplicates()
 
 
-def template_windows(texts: Sequence[str | None], sieve: np.ndarray | None = None) -> pd.DataFrame:
+def _near(places: np.ndarray, count: int, reach: int) -> np.ndarray:
+    """Which of ``count`` positions lie at most ``reach`` from one of ``places``."""
+    edges = np.zeros(count + 1, np.int64)
+    np.add.at(edges, np.maximum(places - reach, 0), 1)
+    np.add.at(edges, np.minimum(places + reach + 1, count), -1)
+    return np.cumsum(edges)[:count] > 0
+
+
+def template_windows(texts: Sequence[str | None], sieve: np.ndarray | None = None, reach: int = 0) -> pd.DataFrame:
     """The template windows of texts: ``row`` (index of the text), ``at`` (first
-    word), ``hash`` and ``slots`` (what the placeholders stand for, in order).
-    ``sieve`` keeps windows whose hash hits one of its set bits."""
+    word), ``hash``, ``telling`` (whether enough words are no placeholders) and
+    ``slots`` (what the placeholders stand for, in order).  ``sieve`` keeps windows
+    whose hash hits one of its set bits, at most ``reach`` words from a telling one."""
     texts, out, units = [t or "" for t in texts], [], _unit_hashes()
     for begin, stop in in_blocks(texts):
         words = Words.of(texts[begin:stop])
@@ -108,29 +119,31 @@ def template_windows(texts: Sequence[str | None], sieve: np.ndarray | None = Non
         literal = kind == _LITERAL
         windows = window_hashes(np.where(literal, hashes, mix(kind.astype(np.uint64))), WINDOW)
         literals = np.cumsum(np.r_[0, literal])
-        kept = ((words.text[WINDOW - 1:] == words.text[:len(windows)])
-                & (literals[WINDOW:] - literals[:-WINDOW] >= LITERAL))
+        kept = words.text[WINDOW - 1:] == words.text[:len(windows)]
+        telling = literals[WINDOW:] - literals[:-WINDOW] >= LITERAL
         if sieve is not None:
             kept &= sieve[(windows % np.uint64(SIEVE)).astype(np.int64)]
+            kept &= _near(np.flatnonzero(kept & telling), len(kept), reach)
         first = np.searchsorted(words.text, words.text)
         for i in np.flatnonzero(kept).tolist():
             slots = [words.data[start[j]:end[j]].tobytes().decode("utf-8", "replace").lower()
                      for j in range(i, i + WINDOW) if not literal[j]]
-            out.append((begin + int(words.text[i]), i - int(first[i]), int(windows[i].astype(np.int64)), slots))
-    return pd.DataFrame(out, columns=["row", "at", "hash", "slots"])
+            out.append((begin + int(words.text[i]), i - int(first[i]), int(windows[i].astype(np.int64)),
+                        bool(telling[i]), slots))
+    return pd.DataFrame(out, columns=["row", "at", "hash", "telling", "slots"])
 
 
-def _windows(frame: DataFrame, key: list[str], sieve: np.ndarray | None = None) -> DataFrame:
+def _windows(frame: DataFrame, key: list[str], sieve: np.ndarray | None = None, reach: int = 0) -> DataFrame:
     """The template windows of a frame's ``text``, with the ``key`` columns."""
     schema = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in frame.select(*key).schema)
 
     def cut(batches):
         for batch in batches:
-            windows = template_windows(batch["text"].to_list(), sieve)
+            windows = template_windows(batch["text"].to_list(), sieve, reach)
             rows = batch[key].iloc[windows.pop("row").to_numpy(np.int64)].reset_index(drop=True)
             yield pd.concat([rows, windows], axis=1)
 
-    return frame.select(*key, "text").mapInPandas(cut, f"{schema}, at int, hash long, slots array<string>")
+    return frame.select(*key, "text").mapInPandas(cut, f"{schema}, at int, hash long, telling boolean, slots array<string>")
 
 
 def _runs(frame: DataFrame, key: list[str], sizes: list[int] | None = None,
@@ -161,33 +174,43 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.5)
     """(doc_id, text_hash, item_id, share) of documents (doc_id, text) that hold a
     benchmark item (item_id, text).
 
-    ``share`` is the part of the item's windows that the document has with
-    consistent placeholders; rows below the limit are left out.  Documents are
-    told apart by id and text, so repeated rows give one row here and null ids
-    are kept apart by their texts.  An item without a window is found, with a share
-    of 1, where all its words follow each other.  Texts without words match nothing.
+    ``share`` is the part of all the item's windows that the document has, in
+    place and with consistent placeholders; rows below the limit are left out.
+    Documents are told apart by id and text, so repeated rows give one row here and
+    null ids are kept apart by their texts.  An item without a telling window is
+    found, with a share of 1, where all its words follow each other.  Texts without
+    words match nothing.
     """
     items = (_windows(benchmark.filter("item_id IS NOT NULL"), ["item_id"]).distinct()
              .withColumnRenamed("at", "item_at").withColumnRenamed("slots", "item_slots").checkpoint())
     sieve = _sieve(items)
-    sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
+    sizes = (items.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"), F.max("telling").alias("telling"))
+             .filter("telling").drop("telling"))
+    reach = items.agg(F.coalesce(F.max("item_at"), F.lit(0))).first()[0]
 
     document = ["doc_id", "text_hash"]
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    # Only windows close to a likely match: few beside the texts.
+    windows = write_stage(_windows(keyed, document, sieve, reach)
+                          .select(F.struct(*document).alias("document"), "at", "hash", "telling", "slots"),
+                          new_location(documents.sparkSession, "template-windows"))
+    places = (windows.filter("telling").join(items.filter("telling").select("item_id", "item_at", "hash"), "hash")
+              .select("document", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     # An item and a shift fix the window, so a group has no more rows than the item has windows.
-    runs = (_windows(keyed, document, sieve).join(items, "hash")
-            .groupBy(*document, "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+    runs = (places.join(items.drop("telling"), "item_id").withColumn("at", F.col("shift") + F.col("item_at"))
+            .join(windows.drop("telling"), ["document", "at", "hash"])
+            .groupBy("document", "item_id", "shift")
             .agg(F.collect_set(F.struct("item_at", F.arrays_zip("item_slots", "slots").alias("filled")))
                  .alias("run")))
     filled = F.array_distinct(F.flatten(F.col("run.filled")))
     values = F.transform("pairs", lambda p: p.item_slots)
     unclear = F.filter("values", lambda v: F.size(F.filter("values", lambda w: w == v)) > 1)
     found = (runs.withColumn("pairs", filled).withColumn("values", values).withColumn("unclear", unclear)
-            .select(*document, "item_id", F.explode(F.filter("run", lambda w: ~F.arrays_overlap(
+            .select("document", "item_id", F.explode(F.filter("run", lambda w: ~F.arrays_overlap(
                 F.transform(w.filled, lambda p: p.item_slots), F.col("unclear")))).alias("window"))
-            .groupBy(*document, "item_id").agg(F.count_distinct("window.item_at").alias("found"))
+            .groupBy("document", "item_id").agg(F.count_distinct("window.item_at").alias("found"))
             .join(sizes, "item_id")
-            .select(*document, "item_id", (F.col("found") / F.col("windows")).alias("share"))
+            .select("document.*", "item_id", (F.col("found") / F.col("windows")).alias("share"))
             .filter(F.col("share") >= share))
 
     bare = benchmark.filter("item_id IS NOT NULL").join(sizes, "item_id", "left_anti")
