@@ -33,7 +33,8 @@ def encoding(path: str) -> tiktoken.Encoding:
 def length_histogram(documents: DataFrame, ranks: str) -> DataFrame:
     """(n_tokens, documents): how many rows of ``documents`` (text) encode to each
     length.  Whole texts are encoded; null and empty ones have length 0.
-    ``ranks`` is a vocabulary file that every executor can open."""
+    ``ranks`` is a vocabulary file that every executor can open.  The result is
+    checkpointed, so that no later step encodes the texts again."""
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
@@ -41,7 +42,7 @@ def length_histogram(documents: DataFrame, ranks: str) -> DataFrame:
         return pd.Series([len(encode(text)) if text else 0 for text in texts], dtype="int64")
 
     return (documents.select(count("text").alias("n_tokens"))
-            .groupBy("n_tokens").agg(F.count("*").alias("documents")))
+            .groupBy("n_tokens").agg(F.count("*").alias("documents")).checkpoint())
 
 
 def suffix_sums(histogram: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Each value is checked, read as a number within its format, and moved by a
 keyed Feistel permutation of that format's numbers.  Equal values get equal
-pseudonyms in every document, different values of one format stay different,
-and a card number stays a valid card number.
+pseudonyms in every document and spelling, different values of one format stay
+different, and a card number stays a valid card number.  Digits that are no valid
+value, such as a long number without a right check digit, stay as they are.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ ROUNDS = 8
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
+#: Telephone country codes of one and of two digits; all others have three.
+_SHORT_CODES = frozenset("""
+    1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66
+    81 82 84 86 90 91 92 93 94 95 98
+    """.split())
+
 _MAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 _NUMBERS = re.compile(r"""
     (?<![\d.])(?P<address>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)
@@ -72,12 +79,20 @@ def _refill(pattern: str, digits: str) -> str:
     return "".join(next(following) if c.isdigit() else c for c in pattern)
 
 
-def _digits(text: str, key: bytes, tweak: str, allowed: Callable[[str], bool] = lambda _: True,
-            keep: int = 0) -> str:
-    digits = "".join(c for c in text if c.isdigit())
-    head, rest = digits[:keep], digits[keep:]
-    moved = permute(int(rest), 10 ** len(rest), key, tweak, lambda n: allowed(f"{n:0{len(rest)}d}"))
-    return _refill(text, head + f"{moved:0{len(rest)}d}")
+def _moved(digits: str, key: bytes, tweak: str, allowed: Callable[[str], bool] = lambda _: True) -> str:
+    """Other digits, as many, that are ``allowed``."""
+    width = len(digits)
+    return f"{permute(int(digits), 10 ** width, key, tweak, lambda n: allowed(f'{n:0{width}d}')):0{width}d}"
+
+
+def _phone(text: str, digits: str, key: bytes) -> str:
+    """A phone number with its country code kept.  One written without a code is a
+    North American number, as its format says, and moves as it does with the code."""
+    code = "1"
+    if text[0] == "+":
+        code = next((digits[:n] for n in (1, 2) if digits[:n] in _SHORT_CODES), digits[:3])
+        digits = digits[len(code):]
+    return _refill(text, (code if text[0] == "+" else "") + _moved(digits, key, "phone" + code))
 
 
 def _is_social(digits: str) -> bool:
@@ -100,7 +115,7 @@ def _date(text: str, key: bytes) -> str | None:
     for i, form in enumerate(forms):
         number = day(text, form)
         if number is not None:  # a later form keeps to dates that no earlier form reads
-            return shown(permute(number, _DAYS, key, form, lambda n: all(
+            return shown(permute(number, _DAYS, key, ("date", "month first")[i], lambda n: all(
                 day(shown(n, form), other) is None for other in forms[:i])), form)
     return None
 
@@ -133,13 +148,10 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     if kind == "date":
         return _date(text, key)
     digits = "".join(c for c in text if c.isdigit())
-    if kind == "social":
-        return _digits(text, key, kind, _is_social) if _is_social(digits) else None
     if kind == "phone":
-        country = len(re.match(r"\+?(\d*)", text)[1]) if text[0] == "+" else 0
-        return _digits(text, key, kind, keep=country if len(digits) - country >= 6 else 0)
-    valid = passes_luhn(digits)
-    return _digits(text, key, kind, lambda moved: passes_luhn(moved) == valid)
+        return _phone(text, digits, key)
+    valid = _is_social if kind == "social" else passes_luhn
+    return _refill(text, _moved(digits, key, kind, valid)) if valid(digits) else None
 
 
 def pseudonymised(text: str | None, key: bytes) -> tuple[str | None, int]:
@@ -166,7 +178,8 @@ def pseudonymised(text: str | None, key: bytes) -> tuple[str | None, int]:
 def pseudonymise(text: Column | str, key: bytes) -> Column:
     """A text column's (text, replaced): card and account numbers, phone and
     social-security numbers, IPv4 addresses, e-mail addresses and dates give way
-    to pseudonyms under ``key``.  Null stays null and empty stays empty, with
+    to pseudonyms under ``key``.  Card and account numbers are those with a right check
+    digit.  Null stays null and empty stays empty, with
     nothing replaced."""
 
     @F.pandas_udf("text string, replaced int")
