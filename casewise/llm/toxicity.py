@@ -20,9 +20,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from casewise.llm.text import one_label, window_hashes, word_hashes
+from casewise.llm.text import one_label
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Examples in one block of the index.
@@ -120,17 +119,6 @@ def levels(stem: str, times: int) -> list[str]:
     return [f"{stem}{level}" for level in LEVELS if level <= times]
 
 
-@F.pandas_udf(T.LongType())
-def _sketch(texts: pd.Series) -> pd.Series:
-    """The smallest hash of a text's five-word windows, which most near copies share."""
-    out = []
-    for text in texts:
-        hashes = word_hashes(_WORD.findall((text or "").lower()))
-        windows = window_hashes(hashes, min(5, max(1, len(hashes))))
-        out.append(windows.min().astype(np.int64) if len(windows) else 0)
-    return pd.Series(out, dtype="int64")
-
-
 def _term_totals(batches):
     """In how many of a partition's examples, by label, each term occurs.  Counts are
     handed on in parts, so that a task never holds the terms of all its texts."""
@@ -154,11 +142,10 @@ def _term_totals(batches):
     yield totals()
 
 
-def telling_terms(examples: DataFrame, association: float = 0.02, ratio: float = 6.0,
-                  most: int = 5000) -> list[str]:
-    """Terms that one label's examples (label, text) hold ``ratio`` times as often as
-    the other's, with a squared correlation of ``association`` or more that is no
-    accident (chi-square 15 or more); at most ``most``, the strongest first."""
+def telling_terms(examples: DataFrame, ratio: float = 6.0) -> list[str]:
+    """All terms that one label's examples (label, text) hold ``ratio`` times as often as
+    the other's, unless that may be an accident (chi-square below 15).  The examples'
+    number bounds theirs."""
     totals = dict(examples.groupBy("label").count().collect())
     if len(totals) < 2:
         return []
@@ -169,8 +156,7 @@ def telling_terms(examples: DataFrame, association: float = 0.02, ratio: float =
     odds = F.log(((p + 0.5) / positive) / ((n + 0.5) / negative))
     chosen = (examples.select("label", "text").mapInPandas(_term_totals, "term string, n double, p double")
               .groupBy("term").agg(F.sum("n").alias("n"), F.sum("p").alias("p")).filter(p + n >= 3)
-              .filter((chi >= 15) & (chi >= association * everything) & (F.abs(odds) >= float(np.log(ratio))))
-              .orderBy(chi.desc(), "term").limit(most))
+              .filter((chi >= 15) & (F.abs(odds) >= float(np.log(ratio)))))
     return sorted(row.term for row in chosen.select("term").collect())
 
 
@@ -199,11 +185,11 @@ def learn_examples(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     """The index of labelled documents.
 
     ``size`` bounds the examples: with more labels, those with the smallest
-    hashes of their ids are taken.  Of near copies with one label, one stays.
+    hashes of their ids are taken.  Of equal texts with one label, one stays.
     """
     chosen = one_label(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     examples = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                .groupBy("label", _sketch("text").alias("sketch"))
+                .groupBy("label", F.sha2("text", 256).alias("digest"))
                 .agg(F.min(F.struct("doc_id", "text")).alias("first"))
                 .select("label", "first.*").checkpoint())
     terms = telling_terms(examples)
