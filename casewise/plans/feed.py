@@ -132,12 +132,15 @@ def previous_in_key(df: DataFrame, key: str, order: str, value: str,
 
 
 def delivery_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliveries per arrival month that were first, repeat or correction."""
+    """Deliveries per arrival month that were first, repeat or correction.
+
+    Records are compared by a 128-bit digest taken at the scan, so only an id, a
+    time and the digest are shuffled, not the whole record."""
     raw = Tables(spark, tables_dir).case_reports
     content = [c for c in raw.columns if c not in ("case_id", "received_at")]
-    groups = raw.groupBy("case_id", "received_at").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.first(F.struct(*[F.col(c) for c in content])).alias("_rec"))
+    digest = F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in content]))))
+    groups = raw.select("case_id", "received_at", digest.alias("_rec")).groupBy("case_id", "received_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("_rec").alias("_rec"))
     with_prev = previous_in_key(groups, "case_id", "received_at", "_rec",
                                 epoch_day("received_at"))
     kind = (F.when(F.col("_prev").isNull(), F.lit("first"))

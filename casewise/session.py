@@ -39,6 +39,12 @@ def new_location(spark: SparkSession, name: str) -> str:
     return os.path.join(storage_root(spark), "casewise", name, uuid.uuid4().hex)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage that Spark reaches."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Write a small file to any storage Spark reaches; returns its path."""
     jvm = spark.sparkContext._jvm

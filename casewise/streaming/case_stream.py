@@ -15,19 +15,34 @@ Grouped counts over current records are kept as per-batch deltas: when a
 case's current record changes, its old group loses it and its new group
 gains it.  Reading a result folds the deltas (or, for upserted tables, keeps
 the latest epoch of each key); both reads are ordinary aggregations.
+
+The old records that a batch replaces come from the log of earlier batches.
+Every ``COMPACT_EVERY`` batches the log is folded into one record per case, so
+a batch reads that table and a few epochs, however long the stream has run.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from casewise.session import path_exists
 from casewise.sources.tables import CASE_REPORTS_SCHEMA
 
+#: Batches after which the log of records is folded into one record per case.
+COMPACT_EVERY = 20
+
+#: State is kept on the executors' disks, since it holds a record for every case.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_path(path: str) -> str:
     """A file-stream path for a folder of delivery files, or for one file
@@ -62,21 +77,55 @@ def current_per_case(stream: DataFrame, columns: Sequence[str], earliest: bool =
 
 # --------------------------------------------------------------------------- epoch logs
 
-def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
-    """Write one micro-batch's output to its own folder, replacing a replay."""
-    df.write.mode("overwrite").parquet(os.path.join(root, f"epoch={epoch}"))
+def write_epoch(df: DataFrame, root: str, epoch: int) -> DataFrame:
+    """Write one micro-batch's output to its own folder, replacing a replay, and
+    return it read back, so that further steps do not work the batch out again."""
+    path = os.path.join(root, f"epoch={epoch}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_epochs(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """All epoch folders under ``root`` (with an ``epoch`` column), optionally
-    only those before a given epoch; None when nothing was written yet."""
-    try:
-        df = spark.read.parquet(root)
-    except AnalysisException:
+def read_epochs(spark: SparkSession, root: str, start: int = 0, stop: int | None = None) -> DataFrame | None:
+    """The epoch folders under ``root`` from ``start`` up to but not including ``stop``
+    (default: all), with an ``epoch`` column; None when nothing was written yet.
+    Any other trouble with the log is an error, never an empty history."""
+    if not path_exists(spark, root):
         return None
-    if before is not None:
-        df = df.filter(F.col("epoch") < before)
-    return df
+    log = spark.read.parquet(root).filter(F.col("epoch") >= start)
+    return log if stop is None else log.filter(F.col("epoch") < stop)
+
+
+def _newest(log: DataFrame, key: str) -> DataFrame:
+    """Per key, the row of the latest epoch, with that epoch."""
+    record = F.struct(*[F.col(c) for c in log.columns if c != key])
+    return log.groupBy(key).agg(F.max_by(record, "epoch").alias("_r")).select(key, "_r.*")
+
+
+def _folded(spark: SparkSession, log: str, folded: str, stop: int, key: str) -> DataFrame | None:
+    """One record per key from all epochs before ``stop``, a multiple of
+    ``COMPACT_EVERY``: stored once, from the fold before it and the epochs since."""
+    if stop == 0:
+        return None
+    path = os.path.join(folded, f"before={stop}")
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        start = stop - COMPACT_EVERY
+        rows, older = read_epochs(spark, log, start, stop), _folded(spark, log, folded, start, key)
+        rows = rows if older is None else rows.unionByName(older)
+        _newest(rows, key).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def replaced_records(batch: DataFrame, log: str, folded: str, epoch: int,
+                     key: str = "case_id") -> DataFrame | None:
+    """The records that the keys of ``batch`` had before ``epoch``; None without history."""
+    spark, start = batch.sparkSession, epoch - epoch % COMPACT_EVERY
+    parts = [_folded(spark, log, folded, start, key)]
+    if epoch > start:
+        parts.append(read_epochs(spark, log, start, epoch))
+    parts = [p.join(batch.select(key), key, "left_semi") for p in parts if p is not None]
+    if not parts:
+        return None
+    return _newest(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), key).drop("epoch")
 
 
 def latest_by_epoch(log: DataFrame, key: str = "case_id") -> DataFrame:
@@ -112,11 +161,26 @@ def membership_deltas(updates: DataFrame, previous: DataFrame | None,
     return both.groupBy(*groups).agg(*[F.sum(m).alias(m) for m in measures])
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State settings for a query started inside, where the session has none of its own."""
+    ours = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+    for key, value in ours.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in ours:
+            spark.conf.unset(key)
+
+
 def run_available(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "update") -> None:
-    """Process everything available now, batch by batch, then stop."""
-    query = (df.writeStream.outputMode(output_mode).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """Process everything available now, batch by batch, then stop.  A resumed
+    query keeps the kind of state store that its checkpoint names."""
+    with _state_on_disk(df.sparkSession):
+        query = (df.writeStream.outputMode(output_mode).foreachBatch(handler)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 

@@ -89,18 +89,14 @@ def run_group_counts(spark: SparkSession, source: str, root: str, columns, membe
                      groups, measures, earliest: bool = False,
                      files_per_trigger: int | None = None) -> None:
     """Maintain group counts over current (or first) records as per-batch deltas."""
-    checkpoint, log, deltas = _paths(root, "checkpoint", "log", "deltas")
+    checkpoint, log, folded, deltas = _paths(root, "checkpoint", "log", "folded", "deltas")
     current = S.current_per_case(S.read_case_stream(spark, source, files_per_trigger),
                                  columns, earliest=earliest)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        previous = S.read_epochs(spark, log, before=epoch)
-        if previous is not None:
-            previous = S.latest_by_epoch(previous.join(batch.select("case_id"), "case_id",
-                                                       "left_semi"))
-        S.write_epoch(S.membership_deltas(batch, previous, member, groups, measures),
-                      deltas, epoch)
-        S.write_epoch(batch, log, epoch)
+        batch = S.write_epoch(batch, log, epoch)
+        previous = S.replaced_records(batch, log, folded, epoch)
+        S.write_epoch(S.membership_deltas(batch, previous, member, groups, measures), deltas, epoch)
 
     S.run_available(current, apply, checkpoint)
 
@@ -200,11 +196,12 @@ def run_score_cases(spark: SparkSession, source: str, tables_dir: str, root: str
     cohort, tombstone cases that left it.  Lookups and model are static."""
     t = Tables(spark, tables_dir)
     trees = given_model(t)
-    checkpoint, log = _paths(root, "checkpoint", "log")
+    checkpoint, log, changed = _paths(root, "checkpoint", "log", "changed")
     current = S.current_per_case(S.read_case_stream(spark, source, files_per_trigger),
                                  COHORT_SOURCE_COLUMNS)
 
     def rescore(batch: DataFrame, epoch: int) -> None:
+        batch = S.write_epoch(batch, changed, epoch)
         table = attach_lookups(cohort_from_current(batch), t).select(*MODEL_TABLE_COLUMNS)
         scored = score_frame(table, trees).select("case_id", "margin", "score", "predicted")
         out = batch.select("case_id").join(scored, "case_id", "left").withColumn(

@@ -117,3 +117,24 @@ SQL_CASES = [
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_stream_final_state_matches_reference_sql(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_a_long_log_is_folded(spark, odd_dir, delivery_files, monkeypatch):
+    """Folding after every other batch changes no count, and leaves one record per case."""
+    monkeypatch.setattr(J.S, "COMPACT_EVERY", 2)
+    folder, paths = delivery_files
+    root = _root()
+    J.run_group_counts(spark, _landing(tempfile.mkdtemp(dir=folder), paths, 6), root, J.CURVE_COLUMNS,
+                       J.confirmed_member, J.CURVE_GROUPS, J.CURVE_MEASURES, files_per_trigger=1)
+    assert_same(J.read_group_counts(spark, root, J.CURVE_GROUPS, J.CURVE_MEASURES), duck(odd_dir),
+                J.STREAM_EPIDEMIC_CURVE_SQL)
+    held = spark.read.parquet(os.path.join(root, "folded", "before=4"))
+    assert held.count() == held.select("case_id").distinct().count() > 0
+
+
+def test_a_broken_log_is_an_error_and_no_empty_history(spark):
+    root = _root()
+    assert J.S.read_epochs(spark, os.path.join(root, "log")) is None
+    os.makedirs(os.path.join(root, "log", "epoch=0"))
+    with pytest.raises(Exception):
+        J.S.read_epochs(spark, os.path.join(root, "log"))
