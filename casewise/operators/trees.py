@@ -217,18 +217,20 @@ def _feature_inputs(df: DataFrame, features: list[str], feature_sql: Callable[[s
 
 
 def shap_long(df: DataFrame, trees: Ensemble, feature: Callable[[str], str],
-              key: str = "case_id", carry: list[str] | None = None) -> DataFrame:
+              key: str = "case_id", carry: list[str] | None = None,
+              only: str | None = None) -> DataFrame:
     """Long table (key, carry..., feature, value, phi): one row per row of
-    ``df`` and per feature used by the ensemble.  Runs as Arrow batches in
-    Python workers; ``carry`` columns are copied to every output row."""
+    ``df`` and per feature used by the ensemble, or for the feature ``only``.  Runs
+    as Arrow batches in Python workers; ``carry`` columns are copied to every output row."""
     import pandas as pd
 
     carry = list(carry or [])
     features = used_features(trees)
-    leaves = leaf_tables(trees, features)
+    shown = [i for i, f in enumerate(features) if only in (None, f)]
+    leaves = [leaf for leaf in leaf_tables(trees, features) if set(leaf.features) & set(shown)]
     inputs, cols = _feature_inputs(df, features, feature, key, carry)
-    names = np.array(features, dtype=object)
-    k = len(features)
+    names = np.array([features[i] for i in shown], dtype=object)
+    k = len(shown)
     carried_types = dict(inputs.dtypes)
 
     def attribute(batches):
@@ -239,8 +241,8 @@ def shap_long(df: DataFrame, trees: Ensemble, feature: Callable[[str], str],
             for c in carry:
                 out[c] = np.repeat(pdf[c].to_numpy(), k)
             out["feature"] = np.tile(names, len(pdf))
-            out["value"] = x.reshape(-1)
-            out["phi"] = phi.reshape(-1)
+            out["value"] = x[:, shown].reshape(-1)
+            out["phi"] = phi[:, shown].reshape(-1)
             yield pd.DataFrame(out)
 
     schema = ", ".join([f"{key} long"] + [f"`{c}` {carried_types[c]}" for c in carry]

@@ -141,27 +141,35 @@ def shap_base_value(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "trees long, base_value double")
 
 
-def shap_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features ranked by mean absolute attribution."""
-    phi = shap_frame(Tables(spark, tables_dir))
+def importance(phi: DataFrame) -> DataFrame:
+    """Features of an attribution table ranked by mean absolute attribution."""
     out = phi.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_phi"))
     # One row per model feature: a global window over them is small.
     w = Window.orderBy(F.desc("mean_abs_phi"), F.asc("feature"))
     return out.withColumn("rank", F.row_number().over(w))
 
 
-def shap_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """avg_temp attribution by whole-degree band of avg_temp and by hosp_yn."""
-    phi = shap_frame(Tables(spark, tables_dir), carry=["hosp_yn"]).filter(
-        F.col("feature") == "avg_temp")
-    return phi.groupBy(F.floor("value").cast("int").alias("band"), "hosp_yn").agg(
+def shap_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features ranked by mean absolute attribution over all modelling cases."""
+    return importance(shap_frame(Tables(spark, tables_dir)))
+
+
+def dependence(phi: DataFrame, by: str) -> DataFrame:
+    """Attribution of one feature by whole unit of its value and by another column."""
+    return phi.groupBy(F.floor("value").cast("int").alias("band"), by).agg(
         F.count(F.lit(1)).alias("cases"), F.avg("phi").alias("mean_phi"),
         F.min("phi").alias("min_phi"), F.max("phi").alias("max_phi"))
 
 
-def shap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shap_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """avg_temp attribution by whole-degree band of avg_temp and by hosp_yn."""
+    t = Tables(spark, tables_dir)
+    phi = TR.shap_long(model_table_frame(t), given_model(t), model_feature, carry=["hosp_yn"], only="avg_temp")
+    return dependence(phi, "hosp_yn")
+
+
+def spread(phi: DataFrame) -> DataFrame:
     """Per feature: mean, quantiles of phi and correlation of value with phi."""
-    phi = shap_frame(Tables(spark, tables_dir))
     q = F.percentile_approx("phi", [0.05, 0.5, 0.95], 10000)
     out = phi.groupBy("feature").agg(
         F.count(F.lit(1)).alias("cases"), F.avg("phi").alias("mean_phi"),
@@ -171,6 +179,11 @@ def shap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.col("_q")[2].alias("p95"))
 
 
+def shap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread and direction of each feature's attributions over all modelling cases."""
+    return spread(shap_frame(Tables(spark, tables_dir)))
+
+
 def shap_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and mean absolute attribution of each feature within each age group."""
     phi = shap_frame(Tables(spark, tables_dir), carry=["age_group"])
@@ -179,31 +192,37 @@ def shap_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(F.abs("phi")).alias("mean_abs_phi"))
 
 
-def shap_dependence_auto_colour(spark: SparkSession, tables_dir: str,
-                                feature: str = "avg_temp") -> DataFrame:
+def coloured_dependence(table: DataFrame, trees: TR.Ensemble, feature: str) -> DataFrame:
     """Dependence of one feature's attribution, coloured by the feature that
     interacts with it most.
 
     Interaction strength of a candidate c: within each whole-unit band of the
     explained feature, the absolute correlation between the explained
     feature's attribution and c's value, summed over bands.  The strongest
-    candidate colours the plot; its value is reported per point group
-    (whole units for continuous candidates)."""
-    phi = shap_frame(Tables(spark, tables_dir))
-    main = phi.filter(F.col("feature") == feature).select(
-        "case_id", F.floor("value").cast("int").alias("band"), F.col("phi").alias("_phi"))
-    others = phi.filter(F.col("feature") != feature).select(
-        "case_id", F.col("feature").alias("colour_feature"), F.col("value").alias("_v"))
-    pairs = main.join(others, "case_id")
-    strength = (pairs.groupBy("colour_feature", "band")
-                .agg(F.abs(safe_corr("_phi", "_v")).alias("_c"))
-                .groupBy("colour_feature").agg(F.coalesce(F.sum("_c"), F.lit(0.0)).alias("_s")))
-    best = strength.orderBy(F.desc("_s"), F.asc("colour_feature")).limit(1)
-    chosen = pairs.join(F.broadcast(best.select("colour_feature")), "colour_feature")
-    return chosen.groupBy("colour_feature", "band",
-                          F.floor("_v").cast("double").alias("colour_value")).agg(
-        F.count(F.lit(1)).alias("cases"), F.avg("_phi").alias("mean_phi"),
-        F.min("_phi").alias("min_phi"), F.max("_phi").alias("max_phi"))
+    candidate (the first by name among equals) colours the plot; its value is
+    reported per point group (whole units for continuous candidates)."""
+    others = [f for f in TR.used_features(trees) if f != feature]
+    values = F.array(*[model_feature_column(f) for f in others]).cast("array<double>")
+    # One row for each case holds the attribution and every candidate's value.
+    phi = TR.shap_long(table.withColumn("_values", values), trees, model_feature, carry=["_values"], only=feature)
+    points = write_stage(phi.select(F.floor("value").cast("int").alias("band"), "phi", "_values"),
+                         new_location(table.sparkSession, "dependence_points"))
+    names = F.array(*[F.lit(f) for f in others]).cast("array<string>")
+    pairs = points.select("band", "phi", F.posexplode("_values").alias("_i", "_v"))
+    strength = (pairs.groupBy("_i", "band").agg(F.abs(safe_corr("phi", "_v")).alias("_c"))
+                .groupBy("_i").agg(F.coalesce(F.sum("_c"), F.lit(0.0)).alias("_s")))
+    best = strength.orderBy(F.desc("_s"), "_i").limit(1).select("_i", names[F.col("_i")].alias("colour_feature"))
+    chosen = points.crossJoin(F.broadcast(best)).withColumn("_v", F.col("_values")[F.col("_i")])  # one row
+    return chosen.groupBy("colour_feature", "band", F.floor("_v").cast("double").alias("colour_value")).agg(
+        F.count(F.lit(1)).alias("cases"), F.avg("phi").alias("mean_phi"),
+        F.min("phi").alias("min_phi"), F.max("phi").alias("max_phi"))
+
+
+def shap_dependence_auto_colour(spark: SparkSession, tables_dir: str,
+                                feature: str = "avg_temp") -> DataFrame:
+    """Dependence of the temperature attribution, coloured by its strongest interaction."""
+    t = Tables(spark, tables_dir)
+    return coloured_dependence(model_table_frame(t), given_model(t), feature)
 
 
 def case_reason_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

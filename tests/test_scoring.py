@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from casewise.operators import trees as TR
 from casewise.plans import scoring as S
 from casewise.sources.tables import BOOSTER_NODES_SCHEMA, Tables
-from tests.helpers import assert_same, duck
+from tests.helpers import assert_same, duck, rows_of
 
 CASES = [
     (S.score_cases, S.SCORE_CASES_SQL),
@@ -166,3 +166,55 @@ def test_incomplete_splits_are_leaves(spark):
     assert margins == {1: 2.5, 2: 0.5, 3: 0.5}
     for r in TR.shap_long(cases, trees, S.model_feature).collect():
         assert TR.base_value(trees) + r.phi == pytest.approx(margins[r.case_id])
+
+
+@pytest.fixture(scope="module")
+def small_cases(spark):
+    """Four cases whose attributions under SMALL_MODEL are worked out in test_small_model_by_hand."""
+    trees = TR.collect_ensemble(spark.createDataFrame(SMALL_MODEL, BOOSTER_NODES_SCHEMA))
+    rows = spark.createDataFrame(
+        [(1, 0, 0, 50.0), (2, 0, 1, 60.0), (3, 1, 0, None), (4, 1, 1, 50.5)],
+        "case_id long, medcond_yn int, hosp_yn int, avg_temp double")
+    return rows, trees
+
+
+def test_importance_by_hand(small_cases):
+    rows, trees = small_cases
+    got = [(r.feature, pytest.approx(r.mean_abs_phi), r["rank"])
+           for r in S.importance(TR.shap_long(rows, trees, S.model_feature)).orderBy("rank").collect()]
+    assert got == [("medcond_yn", 4.5 / 4, 1), ("hosp_yn", 2.4 / 4, 2), ("avg_temp", 1.5 / 4, 3)]
+
+
+def test_summary_by_hand(small_cases):
+    rows, trees = small_cases
+    got = {r.feature: r for r in S.spread(TR.shap_long(rows, trees, S.model_feature)).collect()}
+    assert got["medcond_yn"].mean_phi == pytest.approx(1.8 / 4)
+    assert [got["medcond_yn"][q] for q in ("p05", "p50", "p95")] == pytest.approx([-0.9, -0.45, 2.1])
+    # Values 0, 0, 1, 1 against -0.45, -0.9, 1.05, 2.1.
+    assert got["medcond_yn"]["corr"] == pytest.approx(2.25 / math.sqrt(5.7150), abs=1e-9)
+    assert {r.cases for r in got.values()} == {4}
+
+
+def test_dependence_by_hand(small_cases):
+    rows, trees = small_cases
+    phi = TR.shap_long(rows, trees, S.model_feature, carry=["hosp_yn"], only="avg_temp")
+    got = {(r.band, r.hosp_yn): (r.cases, pytest.approx(r.mean_phi)) for r in S.dependence(phi, "hosp_yn").collect()}
+    assert got == {(50, 0): (1, -0.3), (50, 1): (1, -0.3), (60, 1): (1, 0.45), (None, 0): (1, 0.45)}
+
+
+def test_strongest_interaction_colours_the_dependence(small_cases):
+    """Whether a case was hospitalised only matters beside a condition, so hosp_yn's
+    attribution changes with medcond_yn and never with avg_temp."""
+    rows, trees = small_cases
+    got = S.coloured_dependence(rows, trees, "hosp_yn").collect()
+    assert {r.colour_feature for r in got} == {"medcond_yn"}
+    assert {(r.band, r.colour_value): pytest.approx(r.mean_phi) for r in got} == {
+        (0, 0.0): -0.15, (0, 1.0): -0.65, (1, 0.0): 0.3, (1, 1.0): 1.3}
+
+
+def test_one_feature_is_attributed_as_among_all(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    table, trees = S.model_table_frame(t), S.given_model(t)
+    one = TR.shap_long(table, trees, S.model_feature, only="avg_temp")
+    assert rows_of(one) == rows_of(S.shap_frame(t).filter("feature = 'avg_temp'"))
+    assert S.shap_dependence_auto_colour(spark, odd_dir).select("colour_feature").distinct().count() == 1
