@@ -4,7 +4,10 @@ Shingles are ordered from rare to common.  The sizes of two sets bound the overl
 that a link needs, so two sets that link share one of each set's rarest fifth, and
 only documents that do are paired.  A pair is dropped when the places of the shared
 shingle leave too little of the sets, or when the sizes of both sets in blocks of
-shingles cannot reach the bound.  The whole sets of all other pairs are intersected.
+shingles cannot reach the bound.  For all other pairs the product of the documents'
+rows is accumulated over blocks of shingles: a pair is given up as soon as its count
+and the sizes of the blocks to come fall short of the bound, and the full count
+decides each link.
 
 Groups of copies are not multiplied out.  Equal sets become one node.  Each
 shingle first pairs its documents with one leader only; further pairs are
@@ -28,6 +31,8 @@ WORDS = 5
 SIMILAR = 80
 #: Blocks of shingles, by their hashes, whose sizes bound an overlap.
 BLOCKS = 256
+#: Blocks of shingles over which the overlap of a pair is accumulated.
+STEPS = 8
 #: Texts whose shingles one Python worker holds at a time.
 TEXTS = 1000
 #: Common shingles whose order by frequency is known; others count as rare.
@@ -115,13 +120,10 @@ def _begins(n_a: Column, n_b: Column, at_a: Column, at_b: Column) -> Column:
 
 
 def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b) of pairs that can still link: rows (a, b, n_a, n_b, at_a, at_b) are
-    shared leading shingles with their places in both sets.  A set whose block
-    is too full to be counted has no bound there."""
-    left_over = F.least(F.col("n_a") - F.max("at_a"), F.col("n_b") - F.max("at_b")) - 1
+    """(a, b) of pairs that can still link, from rows (a, b, n_a, n_b, ...) of shared
+    leading shingles.  A set whose block is too full to be counted has no bound there."""
     least = needed(F.col("n_a"), F.col("n_b"))
-    pairs = (pairs.groupBy("a", "b", "n_a", "n_b").agg((F.count("*") + left_over).alias("most"))
-             .filter(F.col("most") >= least).drop("most"))
+    pairs = pairs.select("a", "b", "n_a", "n_b").distinct()
     sizes = sets.select("node", "blocks")
     shared = F.aggregate(F.zip_with("x", "y", lambda x, y: F.least(x, y).cast("long")), F.lit(0).cast("long"),
                          lambda total, x: total + F.when(x == 32767, F.lit(1 << 40)).otherwise(x))
@@ -129,6 +131,28 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(shared >= least).select("a", "b"))
 
 
+def in_steps(shingles: np.ndarray) -> list[np.ndarray]:
+    """An ascending set cut at fixed hashes into ``STEPS`` blocks, the same for every set."""
+    edges = (np.arange(1, STEPS, dtype=np.uint64) * np.uint64((1 << 64) // STEPS))
+    return [part.astype(np.int64) for part in np.split(shingles, np.searchsorted(shingles, edges))]
+
+
+def overlap(of_a: str, of_b: str, least: Column) -> Column:
+    """Shared shingles of two sets in blocks, added up block by block.  Once the count and
+    the smaller sizes of the blocks to come cannot reach ``least``, no more are multiplied
+    and the count stays below it."""
+    def state(count: Column, to_come: Column) -> Column:
+        return F.struct(count.cast("int").alias("count"), to_come.cast("int").alias("to_come"))
+
+    blocks = F.zip_with(of_a, of_b, lambda x, y: F.struct(x.alias("x"), y.alias("y")))
+    smaller = lambda block: F.least(F.size(block["x"]), F.size(block["y"]))
+    begin = state(F.lit(0), F.aggregate(blocks, F.lit(0), lambda total, block: total + smaller(block)))
+    return F.aggregate(blocks, begin, lambda now, block: F.when(
+        now["count"] + now["to_come"] >= least,
+        state(now["count"] + F.size(F.array_intersect(block["x"], block["y"])), now["to_come"] - smaller(block))
+    ).otherwise(now), lambda end: end["count"])
+
+
 def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """(a, b) of the pairs whose whole sets overlap enough."""
     pairs = pairs.checkpoint()
@@ -139,15 +163,16 @@ def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
     def measured(batches):
         for batch in _sliced(batches):
+            sets = shingle_sets(batch["text"])
             yield pd.DataFrame({"node": batch["doc_id"],
-                                "shingles": [s.astype(np.int64) for s in shingle_sets(batch["text"])]})
+                                "n": [len(s) for s in sets], "shingles": [in_steps(s) for s in sets]})
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = (texts.join(slots, slot("doc_id") == F.col("slot"), "left_semi")
-            .mapInPandas(measured, "node long, shingles array<long>").join(nodes, "node", "left_semi"))
-    both = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b"))
-    return both.filter(F.size(F.array_intersect("of_a", "of_b")) >= needed(F.size("of_a"), F.size("of_b"))
-                       ).select("a", "b")
+            .mapInPandas(measured, "node long, n int, shingles array<array<long>>").join(nodes, "node", "left_semi"))
+    both = pairs.join(sets.toDF("a", "n_a", "of_a"), "a").join(sets.toDF("b", "n_b", "of_b"), "b")
+    least = needed(F.col("n_a"), F.col("n_b"))
+    return both.filter(overlap("of_a", "of_b", least) >= least).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
