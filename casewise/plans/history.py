@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from casewise.catalogue import Catalogue
 from casewise.functions.columns import epoch_day
 from casewise.plans.feed import previous_in_key
+from casewise.session import new_location, write_stage
 from casewise.sources.tables import CASE_REPORTS_SCHEMA, Tables
 
 CONTENT = [c for c in CASE_REPORTS_SCHEMA.names if c not in ("case_id", "received_at")]
+#: Up to so many cases with several deliveries, their ids are sent to all tasks.
+BROADCAST_CASES = 4_000_000
 SHOWN = ["current_status", "hosp_yn", "icu_yn", "death_yn"]
 
 
@@ -45,15 +48,27 @@ def with_deliveries(history: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = batch.select(CASE_REPORTS_SCHEMA.names)
     if history is not None:
         rows = rows.union(history.select(CASE_REPORTS_SCHEMA.names))
+    spark = batch.sparkSession
     rows = rows.groupBy("case_id", "received_at").agg(F.any_value(F.struct(*CONTENT)).alias("_now"))
+    rows = write_stage(rows.select("case_id", "received_at", "_now.*"), new_location(spark, "deliveries"))
+    # A case's only delivery has nothing to be compared with.
+    several = write_stage(rows.groupBy("case_id").agg(F.count("*").alias("_n")).filter("_n > 1").select("case_id"),
+                          new_location(spark, "several"))
+    if several.count() <= BROADCAST_CASES:
+        several = F.broadcast(several)
+    alone = rows.join(several, "case_id", "left_anti").select(
+        *CASE_REPORTS_SCHEMA.names, F.lit(1).alias("version"), F.lit(None).cast("timestamp").alias("valid_to"),
+        F.array().cast("array<string>").alias("changed"))
+    rows = rows.join(several, "case_id", "left_semi").select("case_id", "received_at", F.struct(*CONTENT).alias("_now"))
     rows = previous_in_key(rows, "case_id", "received_at", "_now", epoch_day("received_at"))
     differing = F.filter(F.array(*[F.when(~F.col(f"_now.{c}").eqNullSafe(F.col(f"_prev.{c}")), F.lit(c)) for c in CONTENT]),
                          lambda c: c.isNotNull())
     changed = F.when(F.col("_prev").isNull(), F.array().cast("array<string>")).when(F.size(differing) > 0, differing)
-    rows = rows.select("case_id", "received_at", "_now.*", changed.alias("changed")).checkpoint()
+    rows = write_stage(rows.select("case_id", "received_at", "_now.*", changed.alias("changed")),
+                       new_location(spark, "compared"))
     starts = _numbered(rows.filter("changed IS NOT NULL").select("case_id", "received_at"))
-    return rows.join(starts, ["case_id", "received_at"], "left").select(
-        *CASE_REPORTS_SCHEMA.names, "version", "valid_to", "changed")
+    return alone.union(rows.join(starts, ["case_id", "received_at"], "left").select(
+        *CASE_REPORTS_SCHEMA.names, "version", "valid_to", "changed"))
 
 
 def case_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,10 @@ def test_days_without_cases_are_counted(spark):
     found = counties.rolling_counts(daily, "fips", "day", 3, daily.agg(F.max("day")).first()[0])
     assert sorted((r.fips, r.day.day, r.new_cases, r.cases) for r in found.collect()) == [
         (1, 1, 2, 2), (1, 2, 0, 2), (1, 3, 0, 2), (1, 4, 1, 1), (1, 5, 0, 1), (2, 5, 5, 5)]
+
+
+def test_many_cases_with_several_deliveries_give_the_same_history(spark, monkeypatch):
+    reports = read_table(spark, data_dir("sf0.001"), "case_reports")
+    whole = rows_of(history.with_deliveries(None, reports))
+    monkeypatch.setattr(history, "BROADCAST_CASES", 0)
+    assert rows_of(history.with_deliveries(None, reports)) == whole
