@@ -1,7 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
+from casewise.operators.records import latest_per_key
 from casewise.plans import cohort as C
 from casewise.plans import cohort_reports as R
+from casewise.sources.tables import Tables
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -24,3 +27,13 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     d = request.getfixturevalue(folder)
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_only_members_carry_columns_and_the_latest_delivery_decides(spark, small_dir):
+    reports = Tables(spark, small_dir).case_reports
+    one = reports.join(C.cohort_frame(Tables(spark, small_dir)).select("case_id").limit(1), "case_id", "left_semi").limit(1)
+    day = F.lit("2030-01-01").cast("timestamp")
+    both = one.union(one.withColumn("received_at", day).withColumn("sex", F.lit("Unknown")).select(one.columns))
+    found = {r.received_at.year == 2030: r.member for r in C.judged(both).collect()}
+    assert found[True] is None and found[False].sex in (0, 1)
+    assert C.members(latest_per_key(C.judged(both))).count() == 0
