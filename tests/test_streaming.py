@@ -138,3 +138,10 @@ def test_a_broken_log_is_an_error_and_no_empty_history(spark):
     os.makedirs(os.path.join(root, "log", "epoch=0"))
     with pytest.raises(Exception):
         J.S.read_epochs(spark, os.path.join(root, "log"))
+
+
+def test_upsert_keeps_no_records_beside_its_log(spark, small_dir):
+    root = _root()
+    J.run_case_upsert(spark, table_path(small_dir, "case_reports"), root)
+    assert not os.path.exists(os.path.join(root, "checkpoint", "state"))
+    assert J.read_case_upsert(spark, root).count() == Tables(spark, small_dir).case_reports.select("case_id").distinct().count()
