@@ -118,7 +118,7 @@ def read_station_normals(spark: SparkSession, path: str, sep: str = ";",
 # Read for a quoted empty cell, to keep it apart from a null one, which has no quotes.
 # From the private range of letters, which no published text uses.
 _QUOTED_EMPTY = "\ue000\ue001\ue000"
-_PUBLISHED = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": "",
+_PUBLISHED = {"header": True, "quote": '"', "escape": '"', "nullValue": "",
               "emptyValue": _QUOTED_EMPTY, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -131,7 +131,12 @@ def import_published(spark: SparkSession, path: str, schema: T.StructType, sep:
     ``schema``'s names, order and types; month headers such as ``1-M`` find their
     column.  A missing column or a cell that does not parse as its type is an error.
     """
-    text = spark.read.options(**_PUBLISHED).option("sep", sep).option("lineSep", line_end).csv(path)
+    # A line with an odd number of quotes opens or closes a cell of several lines.  Without
+    # such cells each row is a line, so that many tasks can share a large file.
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    several = not spark.read.option("lineSep", line_end).text(path).filter(quotes % 2 == 1).isEmpty()
+    text = (spark.read.options(**_PUBLISHED).option("multiLine", several).option("sep", sep).option("lineSep", line_end)
+            .csv(path))
     places = {name if name in schema.names else station_column_name(name): name for name in text.columns}
     missing = [name for name in schema.names if name not in places]
     if missing:

@@ -41,3 +41,17 @@ def test_missing_columns_and_wrong_numbers_are_errors(spark, tmp_path):
         import_published(spark, f"{tmp_path}/wrong.csv", T.StructType().add("a", "integer").add("b", "integer"))
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         import_published(spark, f"{tmp_path}/wrong.csv", T.StructType().add("a", "integer")).collect()
+
+
+def test_a_large_file_is_read_in_parts_unless_cells_have_several_lines(spark, tmp_path):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("note", T.StringType())])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        for name, cell, split in (("plain", 'a\r ""word""', True), ("lines", "two\nlines", False)):
+            path = tmp_path / f"{name}.csv"
+            path.write_text("id,note\n" + "".join(f'{i},"{cell}"\n' for i in range(2000)))
+            table = import_published(spark, str(path), schema)
+            assert (table.rdd.getNumPartitions() > 1) == split
+            assert [tuple(r) for r in table.orderBy("id").collect()] == [(i, cell.replace('""', '"')) for i in range(2000)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
