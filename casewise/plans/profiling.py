@@ -71,7 +71,9 @@ def coerce_numeric_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_confirmed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the missingness and completeness tables; return both as one long table."""
     t = Tables(spark, tables_dir)
-    pop = confirmed_current(t, PROFILED_COLUMNS)
+    root = new_location(spark, "profile_confirmed_cases")
+    # Both tables read the records, which are folded once.
+    pop = write_stage(confirmed_current(t, PROFILED_COLUMNS), f"{root}/records")
     rates = P.missingness_rates(known_outcome(pop), PROFILED_COLUMNS)
     missing_long = rates.select(
         F.explode(F.array(*[
@@ -80,7 +82,6 @@ def profile_confirmed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("r.*")
     curve = P.completeness_curve(pop, PROFILED_COLUMNS).select(
         F.lit("at_least_k").alias("kind"), F.col("k").cast("string").alias("item"), "share")
-    root = new_location(spark, "profile_confirmed_cases")
     missing_tbl = write_stage(missing_long, f"{root}/missingness")
     curve_tbl = write_stage(curve, f"{root}/completeness")
     return missing_tbl.unionByName(curve_tbl)
