@@ -9,6 +9,7 @@ from casewise.functions.columns import ratio_half_even, truncate_to_int
 from casewise.operators import aggregates as A
 from casewise.operators import clean as C
 from casewise.operators import profile as P
+from casewise.operators import records
 from casewise.sources import delimited as D
 
 
@@ -111,3 +112,18 @@ def test_stream_path_for_file_and_folder():
     from casewise.streaming.case_stream import stream_path
     assert stream_path("/data/case_reports.parquet") == "/data/case_reports.parque[t]"
     assert stream_path("/data/landing") == "/data/landing"
+
+
+def test_single_rows_of_wide_tables_skip_the_fold(spark):
+    """Rows made up for the test: one key has many rows, one has two, one is null."""
+    keys = [*range(200), *[7] * 50, 8, None]
+    columns = [f"c{i}" for i in range(records.WIDE)]
+    df = spark.createDataFrame([(k, t, *[f"{k} {t} {i}" for i in range(len(columns))]) for t, k in enumerate(keys)],
+                               f"k long, t int, {', '.join(f'{c} string' for c in columns)}").repartition(4)
+    alone, repeated = records._alone_and_repeated(df, "k")
+    assert {r.k for r in repeated.collect()} == {7, 8} and alone.count() == 199
+    newest = {k: t for t, k in enumerate(keys)}
+    found = records.latest_per_key(df, "k", "t", stored=True)
+    assert found.columns == df.columns
+    assert sorted(found.collect(), key=lambda r: r.t) == sorted(
+        (r for r in df.collect() if newest[r.k] == r.t), key=lambda r: r.t)
