@@ -74,3 +74,30 @@ def test_bitmaps_rule_out_no_link(spark):
 
 def test_no_documents_give_no_components(spark):
     assert circulant.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_products_of_bitmaps_rule_out_the_same_pairs(spark):
+    rng = np.random.default_rng(5)
+    numbers = rng.integers(0, 2**63, 900).astype(np.uint64)
+    sets = [np.unique(numbers[k:k + 500]) for k in range(0, 400, 7)]
+    sizes, bits = np.array([len(own) for own in sets]), circulant.bitmaps(sets)
+    table = spark.createDataFrame([(i, int(n), own.tolist()) for i, (n, own) in enumerate(zip(sizes, bits))],
+                                  "i long, n long, bits array<long>")
+    x, y = table.alias("x"), table.alias("y")
+    kept = x.join(y, circulant.can_link(*[F.col(c) for c in ("x.n", "y.n", "x.bits", "y.bits")])).select("x.i", "y.i")
+    assert {tuple(r) for r in kept.collect()} == set(zip(*np.nonzero(circulant.linkable(sizes, sizes, bits, bits))))
+
+
+def test_large_bands_are_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(circulant, "BLOCK", 16)
+    rng = random.Random(12)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(150):
+        # Edits in one half or the other: many copies link with some others, but not with the leader.
+        copy, half = list(base), i % 2 * 60
+        for _ in range(rng.randint(0, 9)):
+            copy[half + rng.randrange(60)] = f"x{rng.randrange(5)}"
+        rows.append((i, " ".join(copy)))
+    found = circulant.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(rows)
